@@ -47,43 +47,65 @@ def exact_ntile(df: DataFrame, spec: SortSpec, id_column: str, out_column: str,
     Rows are ordered by ``spec`` and then by ``id_column`` ascending, which
     must be unique. Equal to ``ntile(tiles)`` over that order.
     """
-    value = F.col(spec.column)
-    signed = value if spec.ascending else -value
-    null_rank = F.when(value.isNull(), F.lit(0 if spec.nulls_first else 1)) \
-        .otherwise(F.lit(1 if spec.nulls_first else 0))
+    return exact_ntiles(df, [(spec, out_column)], id_column, tiles, boundaries, id_prefix_chars)
 
-    keyed = df.withColumns({"__null_rank": null_rank, "__signed": signed})
+
+def exact_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str,
+                 tiles: int = 4, boundaries: int = BOUNDARIES,
+                 id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
+    """Add one ntile column per ``(spec, out_column)``, all from one pass.
+
+    The boundaries of every spec come from one aggregate and the range sizes
+    of every spec from one grouping-sets aggregate, so the input is read a
+    fixed number of times however many scores are added.
+    """
+    keyed_cols = {}
+    for k, (spec, _) in enumerate(specs):
+        value = F.col(spec.column)
+        keyed_cols[f"__s{k}"] = value if spec.ascending else -value
+        keyed_cols[f"__z{k}"] = F.when(value.isNull(), F.lit(0 if spec.nulls_first else 1)) \
+            .otherwise(F.lit(1 if spec.nulls_first else 0))
+    keyed = df.withColumns(keyed_cols)
 
     probabilities = [(i + 1) / (boundaries + 1) for i in range(boundaries)]
-    bounds = keyed.agg(
-        F.percentile_approx("__signed", probabilities).alias("__bounds"))
-    with_bounds = keyed.crossJoin(F.broadcast(bounds))
-
-    bucket = F.when(
-        F.col("__signed").isNull() | F.col("__bounds").isNull(), F.lit(0)
-    ).otherwise(F.size(F.filter("__bounds", lambda b: b < F.col("__signed"))))
-    heavy = F.coalesce(F.array_contains("__bounds", F.col("__signed")), F.lit(False))
-    ranged = with_bounds.withColumns({
-        "__bucket": bucket,
-        "__heavy": heavy.cast("int"),
-        "__prefix": F.when(heavy, F.substring(F.col(id_column), 1, id_prefix_chars)).otherwise(F.lit("")),
-    }).drop("__bounds")
-
-    range_key = ["__null_rank", "__bucket", "__heavy", "__prefix"]
-    everything = Window.orderBy(*range_key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = Window.orderBy(*range_key).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranged.groupBy(*range_key).agg(F.count(F.lit(1)).alias("__size"))
-               .select(*range_key,
-                       F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
-                       F.sum("__size").over(everything).alias("__n")))
-
-    inside = Window.partitionBy(*range_key).orderBy(
-        F.col("__signed").asc(), F.col(id_column).asc())
-    positioned = (ranged.join(F.broadcast(offsets), range_key)
-                  .withColumn("__i", F.col("__offset") + F.row_number().over(inside)))
-
-    return positioned.withColumn(out_column, _tile(F.col("__i"), F.col("__n"), tiles)) \
-        .drop("__null_rank", "__signed", "__bucket", "__heavy", "__prefix", "__offset", "__n", "__i")
+    # One row of boundary arrays: broadcasting it is bounded by construction.
+    bounds = keyed.agg(*[F.percentile_approx(f"__s{k}", probabilities).alias(f"__b{k}")
+                         for k in range(len(specs))])
+    ranged = keyed.crossJoin(F.broadcast(bounds))
+
+    range_cols = {}
+    for k in range(len(specs)):
+        signed, limits = F.col(f"__s{k}"), F.col(f"__b{k}")
+        heavy = F.coalesce(F.array_contains(limits, signed), F.lit(False))
+        range_cols[f"__u{k}"] = F.when(signed.isNull() | limits.isNull(), F.lit(0)) \
+            .otherwise(F.size(F.filter(limits, lambda b, v=signed: b < v)))
+        range_cols[f"__h{k}"] = heavy.cast("int")
+        range_cols[f"__p{k}"] = F.when(heavy, F.substring(F.col(id_column), 1, id_prefix_chars)) \
+            .otherwise(F.lit(""))
+    ranged = ranged.withColumns(range_cols).drop(*[f"__b{k}" for k in range(len(specs))])
+
+    keys = [[f"__z{k}", f"__u{k}", f"__h{k}", f"__p{k}"] for k in range(len(specs))]
+    all_keys = [c for key in keys for c in key]
+    sizes = ranged.groupingSets(keys, *all_keys).agg(
+        F.count(F.lit(1)).alias("__size"),
+        *[F.grouping(key[0]).alias(f"__g{k}") for k, key in enumerate(keys)])
+
+    out = ranged
+    for k, (_, out_column) in enumerate(specs):
+        key = keys[k]
+        everything = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+        # At most 2 x (boundaries + 1) x (id prefixes) rows: bounded, so one
+        # window task and a broadcast are safe.
+        offsets = sizes.where(F.col(f"__g{k}") == 0).select(
+            *key,
+            F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
+            F.sum("__size").over(everything).alias("__n"))
+        inside = Window.partitionBy(*key).orderBy(F.col(f"__s{k}").asc(), F.col(id_column).asc())
+        out = (out.join(F.broadcast(offsets), key)
+               .withColumn(out_column, _tile(F.col("__offset") + F.row_number().over(inside), F.col("__n"), tiles))
+               .drop("__offset", "__n"))
+    return out.drop(*keyed_cols.keys(), *range_cols.keys())
 
 
 def _tile(i: Column, n: Column, tiles: int) -> Column:

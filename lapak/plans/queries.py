@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.model import load_marts
-from lapak.operators import views
+from lapak.operators import categories, payments, revenue, rfm, shipping, views
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,47 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer province: orders, revenue, buyers, rank and national share."""
     return views.province_summary(load_marts(spark, data_dir))
+
+
+def _report(operator):
+    """Wrap a ``Tables -> DataFrame`` operator as a ``(spark, data_dir)`` job."""
+
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return operator(load_marts(spark, data_dir))
+
+    run.__name__ = operator.__name__
+    run.__doc__ = operator.__doc__
+    return run
+
+
+monthly_province_revenue = _report(revenue.monthly_province_revenue)
+national_monthly_revenue = _report(revenue.national_monthly_revenue)
+national_revenue_growth = _report(revenue.national_revenue_growth)
+top_province_growth = _report(revenue.top_province_growth)
+revenue_trend = _report(revenue.revenue_trend)
+customer_rfm = _report(rfm.customer_rfm)
+rfm_scores = _report(rfm.rfm_scores)
+rfm_segments = _report(rfm.rfm_segments)
+rfm_segmentation = _report(rfm.rfm_segmentation)
+rfm_summary = _report(rfm.rfm_summary)
+order_shipping = _report(shipping.order_shipping)
+courier_summary = _report(shipping.courier_summary)
+service_type_detail = _report(shipping.service_type_detail)
+province_courier_matrix = _report(shipping.province_courier_matrix)
+shipping_performance = _report(shipping.shipping_performance)
+classify_payments = _report(payments.classify_payments)
+cod_vs_digital = _report(payments.cod_vs_digital)
+cod_vs_digital_contains = _report(payments.cod_vs_digital_contains)
+payment_method_detail = _report(payments.payment_method_detail)
+payment_monthly_trend = _report(payments.payment_monthly_trend)
+payment_analysis = _report(payments.payment_analysis)
+category_metrics = _report(categories.category_metrics)
+category_ranked = _report(categories.category_ranked)
+category_trend = _report(categories.category_trend)
+top_category_trend = _report(categories.top_category_trend)
+category_analysis = _report(categories.category_analysis)
+
+
+def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces ranked by all-time completed revenue, top ten with ties."""
+    return revenue.top_provinces(revenue.province_months(load_marts(spark, data_dir)))
