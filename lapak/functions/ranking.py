@@ -53,14 +53,21 @@ def exact_ntile(df: DataFrame, spec: SortSpec, id_column: str, out_column: str,
 def exact_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str,
                  tiles: int = 4, boundaries: int = BOUNDARIES,
                  id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
-    """Add one ntile column per ``(spec, out_column)``, all from one pass.
+    """Add one ntile column per ``(spec, out_column)``, all from one pass."""
+    return _with_ntiles(df, specs, id_column, tiles, boundaries, id_prefix_chars)
+
+
+def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
+                      boundaries: int = BOUNDARIES, id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
+    """Add ``__i<k>``, the 1-based position of each row in the order of
+    ``specs[k]`` then ``id_column``, and ``__n<k>``, the number of rows.
 
     The boundaries of every spec come from one aggregate and the range sizes
     of every spec from one grouping-sets aggregate, so the input is read a
-    fixed number of times however many scores are added.
+    fixed number of times however many orders are asked for.
     """
     keyed_cols = {}
-    for k, (spec, _) in enumerate(specs):
+    for k, spec in enumerate(specs):
         value = F.col(spec.column)
         keyed_cols[f"__s{k}"] = value if spec.ascending else -value
         keyed_cols[f"__z{k}"] = F.when(value.isNull(), F.lit(0 if spec.nulls_first else 1)) \
@@ -91,8 +98,7 @@ def exact_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: st
         *[F.grouping(key[0]).alias(f"__g{k}") for k, key in enumerate(keys)])
 
     out = ranged
-    for k, (_, out_column) in enumerate(specs):
-        key = keys[k]
+    for k, key in enumerate(keys):
         everything = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         before = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
         # At most 2 x (boundaries + 1) x (id prefixes) rows: bounded, so one
@@ -100,14 +106,37 @@ def exact_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: st
         offsets = sizes.where(F.col(f"__g{k}") == 0).select(
             *key,
             F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
-            F.sum("__size").over(everything).alias("__n"))
+            F.sum("__size").over(everything).alias(f"__n{k}"))
         inside = Window.partitionBy(*key).orderBy(F.col(f"__s{k}").asc(), F.col(id_column).asc())
         out = (out.join(F.broadcast(offsets), key)
-               .withColumn(out_column, _tile(F.col("__offset") + F.row_number().over(inside), F.col("__n"), tiles))
-               .drop("__offset", "__n"))
+               .withColumn(f"__i{k}", F.col("__offset") + F.row_number().over(inside))
+               .drop("__offset"))
     return out.drop(*keyed_cols.keys(), *range_cols.keys())
 
 
+def _with_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str, tiles: int,
+                 boundaries: int, id_prefix_chars: int) -> DataFrame:
+    positioned = ordered_positions(df, [spec for spec, _ in specs], id_column, boundaries, id_prefix_chars)
+    scored = positioned.withColumns({
+        out_column: _tile(F.col(f"__i{k}"), F.col(f"__n{k}"), tiles) for k, (_, out_column) in enumerate(specs)})
+    return scored.drop(*[f"__i{k}" for k in range(len(specs))], *[f"__n{k}" for k in range(len(specs))])
+
+
+def exact_median(df: DataFrame, column: str, id_column: str,
+                 boundaries: int = BOUNDARIES, id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
+    """One row, ``median``: the middle value of the non-NULL ``column``
+    values, the mean of the two middle values when their number is even.
+
+    Positions come from :func:`ordered_positions`, so no task holds all values.
+    """
+    values = df.where(F.col(column).isNotNull())
+    positioned = ordered_positions(values, [SortSpec(column)], id_column, boundaries, id_prefix_chars)
+    lower = F.floor((F.col("__n0") + 1) / 2)
+    upper = F.floor((F.col("__n0") + 2) / 2)
+    middle = positioned.where((F.col("__i0") == lower) | (F.col("__i0") == upper))
+    return middle.agg(F.try_divide(F.sum(column), F.count(column)).alias("median"))
+
+
 def _tile(i: Column, n: Column, tiles: int) -> Column:
     q = F.floor(n / tiles).cast("long")
     r = (n % tiles).cast("long")

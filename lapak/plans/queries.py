@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.model import load_marts
-from lapak.operators import categories, payments, revenue, rfm, shipping, views
+from lapak.operators import approx, categories, payments, quality, revenue, rfm, shipping, views
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,15 @@ category_analysis = _report(categories.category_analysis)
 def top_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provinces ranked by all-time completed revenue, top ten with ties."""
     return revenue.top_provinces(revenue.province_months(load_marts(spark, data_dir)))
+
+table_counts = _report(quality.table_counts)
+null_check = _report(quality.null_check)
+orphan_check = _report(quality.orphan_check)
+status_distribution = _report(quality.status_distribution)
+order_date_range = _report(quality.order_date_range)
+duplicate_order_ids = _report(quality.duplicate_order_ids)
+value_range_check = _report(quality.value_range_check)
+order_value_summary = _report(quality.order_value_summary)
+data_quality_report = _report(quality.data_quality_report)
+approx_order_value_quantiles = _report(approx.approx_order_value_quantiles)
+approx_monthly_customers = _report(approx.approx_monthly_customers)
