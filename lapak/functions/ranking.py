@@ -153,3 +153,23 @@ def rank_desc(column: str) -> Column:
     payment methods, categories), whose size is bounded by that dimension.
     """
     return F.rank().over(Window.orderBy(F.col(column).desc_nulls_last())).cast("int")
+
+
+def occurrence_number(df: DataFrame, group_column: str, order_column: str, out_column: str,
+                      bucket_width: int = 1 << 20) -> DataFrame:
+    """Add ``out_column``: 1 for the first row of its group in ``order_column``
+    order, 2 for the second, and so on. ``order_column`` must be a unique integer.
+
+    Rows are split into ``order_column`` ranges of ``bucket_width``; a group's
+    rows are counted per range, a running sum over the ranges gives each range's
+    offset, and ``row_number`` runs inside (group, range). A group holding a
+    third of all rows is thereby spread over many tasks of bounded size.
+    """
+    bucketed = df.withColumn("__ob", F.floor(F.col(order_column) / F.lit(bucket_width)))
+    sizes = bucketed.groupBy(group_column, "__ob").agg(F.count(F.lit(1)).alias("__c"))
+    earlier = Window.partitionBy(group_column).orderBy("__ob").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group_column, "__ob", F.coalesce(F.sum("__c").over(earlier), F.lit(0)).alias("__off"))
+    inside = Window.partitionBy(group_column, "__ob").orderBy(order_column)
+    return (bucketed.join(offsets, [group_column, "__ob"])
+            .withColumn(out_column, (F.col("__off") + F.row_number().over(inside)).cast("bigint"))
+            .drop("__ob", "__off"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.model import load_marts
-from lapak.operators import approx, categories, payments, quality, revenue, rfm, shipping, views
+from lapak.model import load_marts, read_export_table
+from lapak.operators import (approx, categories, constraints, ingest, payments, quality, revenue, rfm,
+                             shipping, views)
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +100,65 @@ order_value_summary = _report(quality.order_value_summary)
 data_quality_report = _report(quality.data_quality_report)
 approx_order_value_quantiles = _report(approx.approx_order_value_quantiles)
 approx_monthly_customers = _report(approx.approx_monthly_customers)
+
+
+def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.with_keys(ingest.clean_export_rows(read_export_table(spark, data_dir)))
+
+
+def clean_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export field typed: stripped text, lenient numbers and times, load defaults."""
+    return ingest.clean_export_rows(read_export_table(spark, data_dir))
+
+
+def export_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer, product and shipping keys of each export row."""
+    return ingest.export_row_keys(read_export_table(spark, data_dir))
+
+
+def build_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension of the export: one per city and province pair."""
+    return ingest.build_customers(_keyed(spark, data_dir))
+
+
+def build_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension of the export: one per category string."""
+    return ingest.build_products(_keyed(spark, data_dir))
+
+
+def build_shipping_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipping dimension of the export: distinct options split into courier and service."""
+    return ingest.build_shipping_methods(_keyed(spark, data_dir))
+
+
+def build_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted export rows as order rows with keys and month."""
+    return ingest.build_orders(_keyed(spark, data_dir))
+
+
+def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows the load drops, with the reason."""
+    return ingest.rejected_export_rows(ingest.clean_export_rows(read_export_table(spark, data_dir)))
+
+
+def build_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One payment per export row of an accepted order id, with a deterministic key."""
+    keyed = _keyed(spark, data_dir)
+    return ingest.build_payments(keyed, ingest.build_orders(keyed)).select(*ingest.PAYMENT_COLUMNS)
+
+
+def new_orders_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export orders whose id the stored orders lack; first row of the batch wins."""
+    return ingest.new_orders(ingest.build_orders(_keyed(spark, data_dir)), load_marts(spark, data_dir).orders)
+
+
+def new_payments_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export payments beyond the copies of their values already stored."""
+    keyed = _keyed(spark, data_dir)
+    incoming = ingest.build_payments(keyed, ingest.build_orders(keyed))
+    return ingest.new_payments(incoming, load_marts(spark, data_dir).payments)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the stored tables breaking keys, NOT NULL rules, lengths or foreign keys."""
+    return constraints.constraint_violations(load_marts(spark, data_dir))
