@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.model import load_marts, read_export_table
+from lapak.plans import audit, publish
+from lapak.session import fresh_dir
 from lapak.operators import (approx, categories, constraints, ingest, payments, quality, revenue, rfm,
                              shipping, views)
 
@@ -162,3 +164,33 @@ def new_payments_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the stored tables breaking keys, NOT NULL rules, lengths or foreign keys."""
     return constraints.constraint_violations(load_marts(spark, data_dir))
+
+
+def register_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the seven dashboard views for SQL; return their row counts."""
+    return publish.register_dashboard_views(spark, load_marts(spark, data_dir))
+
+
+def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten report and view exports as CSV under the checkpoint folder."""
+    return publish.export_report_csv(spark, load_marts(spark, data_dir), fresh_dir(spark, "exports"))
+
+
+def export_views_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write three views as fully quoted comma and pipe files under the checkpoint folder."""
+    return publish.export_views_quoted(spark, load_marts(spark, data_dir), fresh_dir(spark, "bi"))
+
+
+def publish_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four numbered dashboard tabs under the checkpoint folder."""
+    return publish.publish_dashboard_bundle(spark, load_marts(spark, data_dir), fresh_dir(spark, "bundle"))
+
+
+def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and stored bytes of the tables, row counts of the views."""
+    return audit.profile_tables(spark, load_marts(spark, data_dir))
+
+
+def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the executive summary."""
+    return audit.headline_metrics(load_marts(spark, data_dir))
