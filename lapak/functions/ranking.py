@@ -85,7 +85,7 @@ def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
         signed, limits = F.col(f"__s{k}"), F.col(f"__b{k}")
         heavy = F.coalesce(F.array_contains(limits, signed), F.lit(False))
         range_cols[f"__u{k}"] = F.when(signed.isNull() | limits.isNull(), F.lit(0)) \
-            .otherwise(F.size(F.filter(limits, lambda b, v=signed: b < v)))
+            .otherwise(F.size(F.filter(limits, _below(signed))))
         range_cols[f"__h{k}"] = heavy.cast("int")
         range_cols[f"__p{k}"] = F.when(heavy, F.substring(F.col(id_column), 1, id_prefix_chars)) \
             .otherwise(F.lit(""))
@@ -114,6 +114,11 @@ def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
     return out.drop(*keyed_cols.keys(), *range_cols.keys())
 
 
+def _below(value: Column):
+    """Predicate for ``F.filter``: array element strictly below ``value``."""
+    return lambda bound: bound < value
+
+
 def _with_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str, tiles: int,
                  boundaries: int, id_prefix_chars: int) -> DataFrame:
     positioned = ordered_positions(df, [spec for spec, _ in specs], id_column, boundaries, id_prefix_chars)
