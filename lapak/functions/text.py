@@ -13,8 +13,13 @@ NA_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-# Leading or trailing Unicode white space, tabs and no-break spaces included.
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITE_SPACE = "".join(chr(c) for c in (
+    [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # Accepted order time layouts, tried in order.
 TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm"]
@@ -29,7 +34,7 @@ def na_to_null(column: Column) -> Column:
 
 def strip(column: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(column, EDGE_SPACE, "")
+    return F.btrim(column, F.lit(WHITE_SPACE))
 
 
 def parse_int(column: Column, default: int) -> Column:

@@ -141,4 +141,18 @@ def load_store(spark: SparkSession, store_dir: str) -> Tables:
 
 def read_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export rows as delivered in a data folder (``export_rows.parquet``)."""
-    return spark.read.parquet(os.path.join(data_dir, "export_rows.parquet"))
+    return spread(spark.read.parquet(os.path.join(data_dir, "export_rows.parquet")), "row_no")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than that.
+
+    Cleaning the export is row-by-row text work; a single small file would
+    otherwise run it in one task. Rows are hash-partitioned on a unique key,
+    which is deterministic on retry without the sort a round-robin needs. A
+    large input already has many splits and is returned as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, key)
+    return df
