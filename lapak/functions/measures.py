@@ -111,3 +111,13 @@ def sum_else_zero(condition: Column, column: str) -> Column:
     0 when no row qualifies, NULL only over no rows at all.
     """
     return F.sum(F.when(condition, F.col(column)).otherwise(F.lit(0)))
+
+
+def sort_bounded(df, *columns):
+    """Totally order a result whose size is bounded by a dimension (months,
+    provinces, couriers, payment methods, categories, checks, files).
+
+    One task sorts it, which avoids the sampling job and range shuffle of a
+    global sort; results that grow with the data use ``orderBy``.
+    """
+    return df.coalesce(1).sortWithinPartitions(*columns)

@@ -34,7 +34,7 @@ def approx_order_value_quantiles(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     return agg.select(
         "year_month", "completed_rows",
         *[F.col("_q")[i].cast(M.dec(15, 2)).alias(name) for i, name in enumerate(("p25", "p50", "p75", "p90"))],
-    ).orderBy("year_month")
+    ).transform(M.sort_bounded, "year_month")
 
 
 def approx_monthly_customers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -48,4 +48,4 @@ def approx_monthly_customers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         "year_month", "order_rows",
         F.least(F.col("_customers"), F.col("order_rows")).alias("approx_customers"),
         F.least(F.col("_orders"), F.col("order_rows")).alias("approx_orders"),
-    ).orderBy("year_month")
+    ).transform(M.sort_bounded, "year_month")

@@ -89,7 +89,7 @@ def monthly_from_rows(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         M.rounded(F.col("_revenue"), 0).alias("total_revenue"),
         M.rounded(M.mean(F.col("_paid"), F.col("_paid_n")), 0).alias("avg_order_value"),
         "total_items_sold", "unique_customers", "paying_customers",
-    ).orderBy("order_month")
+    ).transform(M.sort_bounded, "order_month")
 
 
 def _group_measures(cfg: Config) -> list:
@@ -130,7 +130,7 @@ def shipping_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         M.rounded(M.mean(F.col("_paid"), F.col("_paid_n")), 0).alias("avg_order_value"),
         M.rounded(M.mean(F.col("_fee"), F.col("_fee_n")), 0).alias("avg_shipping_cost"),
         M.count_pct(F.col("_rows"), F.sum("_rows").over(everything)).alias("order_share_pct"),
-    ).orderBy(F.col("total_orders").desc(), *M.label_sort("courier"), *M.label_sort("service_type"))
+    ).transform(M.sort_bounded, F.col("total_orders").desc(), *M.label_sort("courier"), *M.label_sort("service_type"))
 
 
 def payment_category_contains(method: str = "payment_method") -> F.Column:
@@ -157,7 +157,7 @@ def payment_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         M.rounded(F.col("_discounts"), 0).alias("total_discounts"),
         M.count_pct(F.col("_rows"), F.sum("_rows").over(everything)).alias("order_share_pct"),
         F.col("_revenue"), F.col("_rows"),
-    ).orderBy(F.col("_revenue").desc(), F.col("payment_method").asc_nulls_last()) \
+    ).transform(M.sort_bounded, F.col("_revenue").desc(), F.col("payment_method").asc_nulls_last()) \
         .drop("_revenue", "_rows")
 
 
@@ -193,7 +193,7 @@ def category_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         "total_items_sold",
         "unique_customers",
         rank_desc("_revenue").alias("revenue_rank"),
-    ).orderBy(F.col("revenue_rank"), F.col("category_name"))
+    ).transform(M.sort_bounded, F.col("revenue_rank"), F.col("category_name"))
 
 
 def province_revenue(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -218,4 +218,4 @@ def province_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         M.rounded(M.mean(F.col("_paid"), F.col("_paid_n")), 0).alias("avg_order_value"),
         "unique_customers", "revenue_rank",
         M.money_pct(F.col("_revenue"), F.sum("_revenue").over(everything)).alias("revenue_share_pct"),
-    ).orderBy("revenue_rank", "province")
+    ).transform(M.sort_bounded, "revenue_rank", "province")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapak.functions import measures as M
 from lapak.model import DEFAULT, Config, Tables
 from lapak.operators import categories, payments, quality, revenue, rfm, shipping, views
 from lapak.sinks import csv, files
@@ -106,7 +107,7 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     """File name, data rows and header field count of every file in a written folder."""
     return csv_profile(spark, folder).select(
         "file_name", "data_rows", F.size(F.split("header", ",")).cast("int").alias("columns")
-    ).orderBy("file_name")
+    ).transform(M.sort_bounded, "file_name")
 
 
 def export_views_quoted(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -122,7 +123,7 @@ def export_views_quoted(spark: SparkSession, t: Tables, out_dir: str, cfg: Confi
     profile = csv_profile(spark, version).select("file_name", "data_rows")
     meta = spark.createDataFrame(written, "file_name string, delimiter string, columns int")
     return meta.join(profile, "file_name").select("file_name", "delimiter", "data_rows", "columns") \
-        .orderBy("file_name")
+        .transform(M.sort_bounded, "file_name")
 
 
 def publish_dashboard_bundle(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -156,4 +157,4 @@ def refresh_reports(spark: SparkSession, export_rows: DataFrame, store_dir: str,
               [(name, source) for name, (source, _) in BUNDLE.items()]
     source_df = spark.createDataFrame(sources, "file_name string, source string")
     written = reports.select("file_name", "data_rows").unionByName(bundle.select("file_name", "data_rows"))
-    return source_df.join(written, "file_name").select("file_name", "source", "data_rows").orderBy("file_name")
+    return source_df.join(written, "file_name").select("file_name", "source", "data_rows").transform(M.sort_bounded, "file_name")

@@ -65,3 +65,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), "lapak", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and read it back.
+
+    Cuts the lineage, so later steps and retries after a lost executor start
+    from the stored rows instead of recomputing the joins behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapak.functions import measures as M
 from lapak.model import DEFAULT, TABLE_NAMES, Config, Tables
 from lapak.operators import ingest, views
 from lapak.plans.ingest_job import Batch, ConstraintError, count_rows, validate
@@ -258,4 +259,4 @@ def current_monthly(spark: SparkSession, monthly_dir: str) -> DataFrame:
         rows = rows.unionByName(part)
     latest = rows.groupBy("order_month").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "_epoch"]),
                                                        F.col("_epoch")).alias("r"))
-    return latest.select("r.*").orderBy("order_month")
+    return latest.select("r.*").transform(M.sort_bounded, "order_month")

@@ -90,3 +90,16 @@ def test_segment_rules_cover_all_score_triples(spark):
                       "Hibernating": 17}
     special = df.where((F.col("r") == 4) & (F.col("f") == 4) & (F.col("m") == 1)).select(name, priority).first()
     assert tuple(special) == ("Hibernating", 9)
+
+
+def test_rfm_scores_equal_on_both_paths(spark, data_root):
+    import os
+
+    from lapak.model import load_marts
+    from lapak.operators import rfm
+
+    t = load_marts(spark, os.path.join(data_root, "odd"))
+    columns = ["customer_id", "r_score", "f_score", "m_score", "segment"]
+    one_task = sorted(tuple(r) for r in rfm.segmented(t).select(*columns).collect())
+    spread = sorted(tuple(r) for r in rfm.segmented(t, single_task_rows=0).select(*columns).collect())
+    assert one_task == spread
