@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapak.model import load_marts, read_export_table
 from lapak.plans import audit, publish
 from lapak.session import fresh_dir
-from lapak.operators import (approx, categories, constraints, ingest, payments, quality, revenue, rfm,
-                             shipping, views)
+from lapak.operators import (approx, categories, constraints, export_quality, ingest, payments, quality,
+                             revenue, rfm, shipping, views)
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +194,8 @@ def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the executive summary."""
     return audit.headline_metrics(load_marts(spark, data_dir))
+
+
+def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: rows, accepted rows, rejections, repeats and late rows."""
+    return export_quality.export_file_quality(read_export_table(spark, data_dir))
