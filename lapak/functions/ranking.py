@@ -205,3 +205,19 @@ def ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str, til
         order = Window.orderBy(direction, F.col(id_column).asc())
         out = out.withColumn(out_column, F.ntile(tiles).over(order).cast("int"))
     return out
+
+
+def median_checked(df: DataFrame, column: str, id_column: str,
+                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+    """One row, ``median``, of a decimal(15,2) column, with a size check.
+
+    Up to ``single_task_rows`` values, one exact ``percentile`` over integer
+    cents (a middle pair averages to a whole half cent, exact in a double);
+    beyond it, :func:`exact_median`.
+    """
+    values = df.where(F.col(column).isNotNull())
+    if values.count() > single_task_rows:
+        return exact_median(values, column, id_column)
+    cents = (F.col(column) * 100).cast("bigint")
+    middle = F.percentile(cents, F.lit(0.5)).cast("decimal(25,1)")
+    return values.agg((middle / 100).alias("median"))
