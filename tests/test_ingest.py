@@ -146,3 +146,14 @@ def test_invalid_batch_writes_nothing(spark):
         ingest_export(spark, batch, store_dir)
     stored = store.read_store(spark, store_dir)
     assert all(stored.get(name).count() == 0 for name in TABLE_NAMES)
+
+
+def test_store_tables_queryable_by_name(spark):
+    store_dir = _store(spark)
+    batch = export(spark, [{"order_id": "Q1"}, {"order_id": "Q2", "waktu_pesanan_dibuat": "2025-08-02 09:00:00"}])
+    ingest_export(spark, batch, store_dir)
+    prefix = f"t{uuid.uuid4().hex[:6]}_"
+    store.register_store_tables(spark, store_dir, prefix)
+    months = sorted(r[0] for r in spark.sql(f"SELECT year_month FROM {prefix}orders").collect())
+    assert months == ["2025-07", "2025-08"]
+    assert spark.sql(f"SELECT count(*) FROM {prefix}payments").first()[0] == 2
