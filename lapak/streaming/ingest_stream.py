@@ -48,37 +48,67 @@ DONE_MARKER = "_COMPLETE"
 
 
 class BatchState:
-    """Per-batch state written under ``state_dir/<part>/epoch=<n>/<attempt>``."""
+    """Per-batch state written under ``state_dir/<part>/epoch=<n>/<attempt>``.
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    Every ``compact_every`` batches a snapshot of a part as of that batch is
+    written under ``state_dir/<part>/_snapshot/upto=<n>/<attempt>``; readers
+    take the newest snapshot older than their batch and only the deltas after
+    it, so a long-running stream reads a bounded number of folders.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 20):
         self.spark = spark
         self.state_dir = state_dir
+        self.compact_every = compact_every
 
-    def _attempts(self, part: str) -> list[str]:
-        """One completed attempt folder per earlier epoch."""
-        base = os.path.join(self.state_dir, part)
+    def _completed(self, folder: str) -> list[tuple[int, str]]:
+        """(number, path) of each sub-folder ``name=<n>`` holding a completed attempt."""
         chosen = []
-        for epoch in files.list_names(self.spark, base):
-            folder = os.path.join(base, epoch)
-            done = [a for a in files.list_names(self.spark, folder)
-                    if files.exists(self.spark, os.path.join(folder, a, DONE_MARKER))]
+        for entry in files.list_names(self.spark, folder):
+            if "=" not in entry:
+                continue
+            path = os.path.join(folder, entry)
+            done = [a for a in files.list_names(self.spark, path)
+                    if files.exists(self.spark, os.path.join(path, a, DONE_MARKER))]
             if done:
-                chosen.append((epoch, os.path.join(folder, done[0])))
-        return chosen
+                chosen.append((int(entry.split("=")[1]), os.path.join(path, done[0])))
+        return sorted(chosen)
+
+    def _sources(self, part: str, before_epoch: int) -> tuple[str | None, list[str]]:
+        base = os.path.join(self.state_dir, part)
+        snapshots = [(n, p) for n, p in self._completed(os.path.join(base, "_snapshot")) if n < before_epoch]
+        upto, snapshot = snapshots[-1] if snapshots else (-1, None)
+        deltas = [p for n, p in self._completed(base) if upto < n < before_epoch]
+        return snapshot, deltas
 
     def read(self, part: str, schema: str, before_epoch: int) -> DataFrame:
-        paths = [path for epoch, path in self._attempts(part) if int(epoch.split("=")[1]) < before_epoch]
+        snapshot, deltas = self._sources(part, before_epoch)
+        paths = ([snapshot] if snapshot else []) + deltas
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _write(self, folder: str, df: DataFrame) -> None:
+        attempt = os.path.join(folder, uuid.uuid4().hex[:12])
+        df.write.mode("errorifexists").parquet(attempt)
+        self.spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
+            .text(os.path.join(attempt, DONE_MARKER))
+
     def write(self, epoch: int, frames: dict[str, DataFrame]) -> None:
-        attempt = uuid.uuid4().hex[:12]
         for part, df in frames.items():
-            df.write.mode("errorifexists").parquet(os.path.join(self.state_dir, part, f"epoch={epoch}", attempt))
-        for part in frames:
-            marker = os.path.join(self.state_dir, part, f"epoch={epoch}", attempt, DONE_MARKER)
-            self.spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists").text(marker)
+            self._write(os.path.join(self.state_dir, part, f"epoch={epoch}"), df)
+        if self.compact_every and (epoch + 1) % self.compact_every == 0:
+            self.compact(epoch)
+
+    def compact(self, epoch: int) -> None:
+        """Write snapshots of the state as of ``epoch`` (included)."""
+        accepted = self.read("accepted", ACCEPTED_SCHEMA, epoch + 1).distinct()
+        eligible = self.read("eligible", ELIGIBLE_SCHEMA, epoch + 1).groupBy("_tuple").agg(
+            F.sum("_count").cast("bigint").alias("_count"))
+        pending = self.read("pending", PENDING_SCHEMA, epoch + 1).join(accepted, "order_id", "left_anti") \
+            .select(*PENDING_SCHEMA_COLUMNS)
+        for part, df in (("accepted", accepted), ("eligible", eligible), ("pending", pending)):
+            self._write(os.path.join(self.state_dir, part, "_snapshot", f"upto={epoch}"), df)
 
 
 ACCEPTED_SCHEMA = "order_id string"
@@ -123,11 +153,11 @@ PENDING_SCHEMA_COLUMNS = ["row_no"] + ingest.PAYMENT_TUPLE
 
 
 def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_dir: str, state_dir: str,
-                 cfg: Config = DEFAULT) -> tuple[dict[str, int], Tables]:
+                 cfg: Config = DEFAULT, compact_every: int = 20) -> tuple[dict[str, int], Tables]:
     """Load one micro-batch into the store; return the rows each table gained, and those rows."""
     store.create_store_tables(spark, store_dir)
     stored = store.read_store(spark, store_dir)
-    state = BatchState(spark, state_dir)
+    state = BatchState(spark, state_dir, compact_every)
 
     keyed = ingest.with_keys(ingest.clean_export_rows(export_rows)).checkpoint(eager=True)
     payments, new_state = _payments_for_batch(keyed, state, epoch)
@@ -164,7 +194,7 @@ def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: in
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, work_dir: str,
                         files_per_batch: int | None = 1, monthly_dir: str | None = None,
-                        available_now: bool = True, cfg: Config = DEFAULT):
+                        available_now: bool = True, cfg: Config = DEFAULT, compact_every: int = 20):
     """Start the continuous load; returns the running query.
 
     ``work_dir`` holds the query checkpoint and the per-batch state. With
@@ -177,7 +207,7 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, wo
         ensure_monthly_base(spark, store_dir, monthly_dir, cfg)
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
-        gained, added = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg)
+        gained, added = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg, compact_every)
         if monthly_dir and (gained["orders"] or gained["payments"]):
             restate_months(spark, store_dir, monthly_dir, epoch, added, cfg)
 

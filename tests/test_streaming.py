@@ -41,14 +41,17 @@ def test_stream_equals_batch_load(spark, data_root):
         chunk = export.where((F.col("row_no") >= cuts[i]) & (F.col("row_no") < cuts[i + 1])).coalesce(1)
         chunk.write.parquet(os.path.join(source, f"chunk-{i:03d}"))
         if i in (1, 3):
+            # State is compacted every two batches, so both snapshots and deltas are read.
             query = ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), stream_store, work,
-                                                      monthly_dir=monthly)
+                                                      monthly_dir=monthly, compact_every=2)
             query.awaitTermination()
 
     batch_tables = store.read_store(spark, batch_store)
     stream_tables = store.read_store(spark, stream_store)
     for name in TABLE_NAMES:
         assert _rows(stream_tables.get(name)) == _rows(batch_tables.get(name)), name
+    snapshots = [p for p in os.listdir(os.path.join(work.replace("file:", ""), "state", "eligible", "_snapshot"))]
+    assert sorted(snapshots) == ["upto=1", "upto=3"]
 
     expected = views.revenue_monthly(batch_tables)
     assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
