@@ -77,14 +77,18 @@ def register_dashboard_views(spark: SparkSession, t: Tables, cfg: Config = DEFAU
 
 
 def csv_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per written file (a folder of parts): data rows (lines minus one header per part), header fields, bytes."""
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "part-*")
+    """Per written file (a plain file or a folder of parts): data rows (lines minus one header per
+    part), header fields, bytes."""
+    lines = (spark.read.option("recursiveFileLookup", True)
              .text(folder)
              .select("value", F.col("_metadata.file_path").alias("part"),
                      F.col("_metadata.file_size").alias("size"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("seq")))
-    file_name = F.element_at(F.split(F.regexp_replace("part", "/part-[^/]*$", ""), "/"), -1)
+    # A plain file is named after itself; a part is named after its folder.
+    pieces = F.split(F.col("part"), "/")
+    file_name = F.when(F.element_at(pieces, -1).startswith("part-"), F.element_at(pieces, -2)) \
+        .otherwise(F.element_at(pieces, -1))
     per_part = lines.groupBy("part").agg(
         F.count(F.lit(1)).alias("lines"), F.first("size").alias("size"),
         F.min_by("value", F.struct("block", "seq")).alias("header"))

@@ -17,9 +17,13 @@ def _dir(spark, label):
     return os.path.join(checkpoint_root(spark), "tests", f"{label}-{uuid.uuid4().hex[:8]}")
 
 
-def _lines(folder):
+def _lines(path):
+    local = path.replace("file:", "")
+    if os.path.isfile(local):
+        with open(local, encoding="utf-8") as handle:
+            return handle.read()
     text = ""
-    for part in sorted(glob.glob(os.path.join(folder.replace("file:", ""), "part-*"))):
+    for part in sorted(glob.glob(os.path.join(local, "part-*"))):
         with open(part, encoding="utf-8") as handle:
             text += handle.read()
     return text
