@@ -209,7 +209,7 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, wo
     def handle(batch_df: DataFrame, epoch: int) -> None:
         gained, added = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg, compact_every)
         if monthly_dir and (gained["orders"] or gained["payments"]):
-            restate_months(spark, store_dir, monthly_dir, epoch, added, cfg)
+            restate_months(spark, store_dir, monthly_dir, epoch, added, cfg, compact_every)
 
     writer = read_export_stream(spark, source_dir, files_per_batch).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -256,7 +256,7 @@ def ensure_monthly_base(spark: SparkSession, store_dir: str, monthly_dir: str, c
 
 
 def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch: int, added: Tables,
-                   cfg: Config = DEFAULT) -> None:
+                   cfg: Config = DEFAULT, compact_every: int = 20) -> None:
     """Recompute the months touched by the batch's new orders and payments; write them as this batch's rows."""
     t = store.read_store(spark, store_dir)
     touched = touched_months(t, added)
@@ -264,6 +264,8 @@ def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch:
     _monthly_over(t, touched, cfg).withColumn("_epoch", F.lit(epoch)).write.mode("errorifexists").parquet(folder)
     spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
         .text(os.path.join(folder, DONE_MARKER))
+    if compact_every and (epoch + 1) % compact_every == 0:
+        compact_monthly(spark, monthly_dir, epoch)
 
 
 def touched_months(t: Tables, added: Tables) -> DataFrame:
@@ -273,20 +275,52 @@ def touched_months(t: Tables, added: Tables) -> DataFrame:
             .select(F.trunc(F.to_date("order_timestamp"), "month").alias("order_month")).distinct())
 
 
-def current_monthly(spark: SparkSession, monthly_dir: str) -> DataFrame:
-    """The dashboard now: per month, the row of the latest batch that restated it."""
+def _completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    done = [a for a in files.list_names(spark, folder) if files.exists(spark, os.path.join(folder, a, DONE_MARKER))]
+    return os.path.join(folder, done[0]) if done else None
+
+
+def _monthly_rows(spark: SparkSession, monthly_dir: str) -> DataFrame:
+    """Base rows, the newest snapshot and every restatement after it, each tagged with its batch."""
     base_marker = spark.read.text(os.path.join(monthly_dir, "base", DONE_MARKER)).first()[0]
     parts = [spark.read.parquet(base_marker)]
     restated = os.path.join(monthly_dir, MONTHLY_VERSIONS)
-    for epoch in files.list_names(spark, restated):
-        folder = os.path.join(restated, epoch)
-        done = [a for a in files.list_names(spark, folder)
-                if files.exists(spark, os.path.join(folder, a, DONE_MARKER))]
-        if done:
-            parts.append(spark.read.parquet(os.path.join(folder, done[0])))
+    snapshots = []
+    for entry in files.list_names(spark, os.path.join(restated, "_snapshot")):
+        path = _completed_attempt(spark, os.path.join(restated, "_snapshot", entry))
+        if path:
+            snapshots.append((int(entry.split("=")[1]), path))
+    upto = -1
+    if snapshots:
+        upto, path = max(snapshots)
+        parts.append(spark.read.parquet(path))
+    for entry in files.list_names(spark, restated):
+        if not entry.startswith("epoch=") or int(entry.split("=")[1]) <= upto:
+            continue
+        path = _completed_attempt(spark, os.path.join(restated, entry))
+        if path:
+            parts.append(spark.read.parquet(path))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
+    return rows
+
+
+def _latest(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("order_month").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "_epoch"]),
                                                        F.col("_epoch")).alias("r"))
-    return latest.select("r.*").transform(M.sort_bounded, "order_month")
+    return latest.select("r.*")
+
+
+def compact_monthly(spark: SparkSession, monthly_dir: str, epoch: int) -> None:
+    """Write the dashboard as of ``epoch`` as a snapshot, so later reads skip the earlier restatements."""
+    folder = os.path.join(monthly_dir, MONTHLY_VERSIONS, "_snapshot", f"upto={epoch}", uuid.uuid4().hex[:12])
+    _latest(_monthly_rows(spark, monthly_dir)).withColumn("_epoch", F.lit(epoch)) \
+        .write.mode("errorifexists").parquet(folder)
+    spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
+        .text(os.path.join(folder, DONE_MARKER))
+
+
+def current_monthly(spark: SparkSession, monthly_dir: str) -> DataFrame:
+    """The dashboard now: per month, the row of the latest batch that restated it."""
+    return _latest(_monthly_rows(spark, monthly_dir)).transform(M.sort_bounded, "order_month")

@@ -52,6 +52,8 @@ def test_stream_equals_batch_load(spark, data_root):
         assert _rows(stream_tables.get(name)) == _rows(batch_tables.get(name)), name
     snapshots = [p for p in os.listdir(os.path.join(work.replace("file:", ""), "state", "eligible", "_snapshot"))]
     assert sorted(snapshots) == ["upto=1", "upto=3"]
+    monthly_snapshots = os.listdir(os.path.join(monthly.replace("file:", ""), "restated", "_snapshot"))
+    assert sorted(monthly_snapshots) == ["upto=1", "upto=3"]
 
     expected = views.revenue_monthly(batch_tables)
     assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
