@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapak.llm import language, packing, quality, simhash
+from lapak.llm import archives, language, licenses, maxent, nearest, packing, pieces, quality, simhash, urls
 from lapak.llm.common import crc_bucket, read_table
 
 
@@ -32,3 +32,44 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives back the text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode_texts(docs.withColumn("original", F.col("text")), "doc_id", "original")
+    decoded = pieces.decode_ids(encoded.withColumn("kept_ids", F.col("ids")), "doc_id", "original", "kept_ids")
+    return decoded.select("doc_id", F.size("kept_ids").alias("n_ids"), F.col("kept_ids").alias("ids"),
+                          (F.col("text") == F.coalesce("original", F.lit(""))).alias("round_trip"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents."""
+    return licenses.licence_notices(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages and list the records read back from the archives."""
+    return archives.archive_round_trip(read_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Hosts and paths that are known to be bad or good.
+URL_RULES = [urls.Rule("block", "net", "/"), urls.Rule("allow", "example.net", "/en/"),
+             urls.Rule("block", "example.com", "/de/"), urls.Rule("allow", "org", "/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return urls.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the highest inner product for each hundredth vector."""
+    vectors = nearest.integer_vectors(read_table(spark, data_dir, "embeddings"))
+    return nearest.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, next to that of plain word frequencies."""
+    return maxent.score_documents(read_table(spark, data_dir, "documents"), crc_bucket(F.col("doc_id"), 7) == 2)
