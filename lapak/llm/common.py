@@ -47,6 +47,14 @@ def int32_lists(values: np.ndarray, lengths) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, type=pa.int32()))
 
 
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        return number
+
+
 def crc_bucket(doc_id, buckets: int):
     """``crc32`` of the id written as text, modulo ``buckets``; a missing id counts as an empty text."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % buckets

@@ -11,6 +11,7 @@ wherever it stands, and each task computes a word only once.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapak.llm.common import as_bytes
+from lapak.llm.common import Numbers, as_bytes
 
 #: Longest context in bytes.
 ORDER = 4
@@ -94,7 +95,7 @@ class ContextTrees:
                 self.seen[context + bytes([byte])] = len(rows)
                 rows.append([math.log2((sum(s.values()) + len(s)) / s[byte]) if s and byte in s else escape[i] + shorter[i]
                              for i, (s, _) in enumerate(stats)])
-        self.known: dict[bytes, int] = {}
+        self.known = Numbers()
         self.costs = np.zeros((0, len(trees) + 1))
         self.bits = np.array(rows or [[0.0] * len(trees)], dtype=np.float32)
 
@@ -133,18 +134,10 @@ class ContextTrees:
 
     def text_bits(self, texts: list[bytes]) -> np.ndarray:
         """Per text: the bits that each language needs, and last the bytes of its letters."""
-        known, fresh, held = self.known, [], []
-        for text in texts:
-            words = text.split()
-            try:
-                rows = [known[word] for word in words]
-            except KeyError:
-                for word in words:
-                    if word not in known:
-                        known[word] = len(known)
-                        fresh.append(word)
-                rows = [known[word] for word in words]
-            held.append(np.array(rows, dtype=np.int32))
+        known = self.known
+        before = len(known)
+        held = [np.fromiter(map(known.__getitem__, words), dtype=np.int32, count=len(words)) for words in map(bytes.split, texts)]
+        fresh = list(itertools.islice(known, before, None))
         letters = [letters_of(word) for word in fresh]
         spelled = list(dict.fromkeys(x for x in letters if x))
         place = {word: i for i, word in enumerate(spelled)}

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapak.llm.common import as_bytes, stored
+from lapak.llm.common import Numbers, as_bytes, stored
 
 CLASSES, CLASS_WORDS = 32, 32
 HEAD = CLASSES * CLASS_WORDS
@@ -52,7 +52,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from xxhash import xxh3_64_intdigest
 
     part, number = TaskContext.get().partitionId(), 0
-    ids, held, rows, known, held_tokens = [], [], [], {}, 0
+    ids, held, rows, known, held_tokens = [], [], [], Numbers(), 0
 
     def chunk() -> pa.RecordBatch:
         tokens = np.concatenate(rows)
@@ -69,18 +69,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
             words = [*(text or b"").lower().split(), END]
-            try:
-                row = [known[word] for word in words]
-            except KeyError:
-                row = [known.setdefault(word, len(known)) for word in words]
+            row = np.fromiter(map(known.__getitem__, words), dtype=np.uint32, count=len(words))
             ids.append(doc_id)
             held.append(out)
-            rows.append(np.array(row, dtype=np.uint32))
+            rows.append(row)
             held_tokens += len(row)
             if held_tokens >= CHUNK_TOKENS:
                 yield chunk()
                 number += 1
-                ids, held, rows, known, held_tokens = [], [], [], {}, 0
+                ids, held, rows, known, held_tokens = [], [], [], Numbers(), 0
     if rows:
         yield chunk()
 
@@ -176,45 +173,59 @@ class Model:
         pair = (one.astype(np.int64) * 40_503 + two) * 2_654_435_761 >> 7
         return rank[tokens], one, two, pair % PAIRS
 
-    @staticmethod
-    def _log_softmax(x: np.ndarray) -> np.ndarray:
-        x -= x.max(1, keepdims=True)
-        return x - np.log(np.exp(x).sum(1, keepdims=True))
-
-    def predict(self, weights: np.ndarray, rank: np.ndarray, one: np.ndarray, two: np.ndarray, pair: np.ndarray):
-        """Log probabilities of all classes, and of the words in the classes of the frequent tokens."""
+    def logits(self, weights: np.ndarray, rank: np.ndarray, one: np.ndarray, two: np.ndarray, pair: np.ndarray):
+        """Logits of all classes; for the frequent tokens those of the words in their class; and where these stand."""
         by_one, by_two, by_pair, in_class = self.parts(weights)
-        classes = self._log_softmax(by_one[one] + by_two[two] + by_pair[pair] + self.class_bias)
+        classes = by_one[one]
+        classes += by_two[two]
+        classes += by_pair[pair]
+        classes += self.class_bias
         head = np.flatnonzero(rank < HEAD)
         group = rank[head] // CLASS_WORDS
         row = group * CONTEXTS + one[head]
-        words = self._log_softmax(in_class[row] + self.word_bias[group])
-        return classes, head, group, row, words
+        words = in_class[row]
+        words += self.word_bias[group]
+        return classes, words, head, row
 
     def train(self, weights: np.ndarray, squares: np.ndarray, *features: np.ndarray) -> None:
         """One gradient step over some tokens."""
         rank, one, two, pair = features
-        classes, head, group, row, words = self.predict(weights, *features)
-        off = np.exp(classes)
-        off[np.arange(len(rank)), np.minimum(rank // CLASS_WORDS, CLASSES)] -= 1
+        classes, words, head, row = self.logits(weights, *features)
         by_one, by_two, by_pair, in_class = zip(self.parts(weights), self.parts(squares))
+        off = _excess(classes, np.minimum(rank // CLASS_WORDS, CLASSES))
         for (table, square), at in ((by_one, one), (by_two, two), (by_pair, pair)):
             _update(table, square, at, off)
         if len(head):
-            off = np.exp(words)
-            off[np.arange(len(head)), rank[head] % CLASS_WORDS] -= 1
-            _update(*in_class, row, off)
+            _update(*in_class, row, _excess(words, rank[head] % CLASS_WORDS))
 
     def log_probability(self, *features: np.ndarray) -> np.ndarray:
         """Natural log probability per token; for words that are not frequent, of their class only."""
         rank = features[0]
-        classes, head, group, _, words = self.predict(self.weights, *features)
-        out = classes[np.arange(len(rank)), np.minimum(rank // CLASS_WORDS, CLASSES)].astype(np.float64)
-        out[head] += words[np.arange(len(head)), rank[head] % CLASS_WORDS]
+        classes, words, head, _ = self.logits(self.weights, *features)
+        out = _log_share(classes, np.minimum(rank // CLASS_WORDS, CLASSES)).astype(np.float64)
+        out[head] += _log_share(words, rank[head] % CLASS_WORDS)
         return out
 
 
+def _excess(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Softmax of each row, less one for the chosen column. Overwrites ``logits``."""
+    logits -= logits.max(1, keepdims=True)
+    np.exp(logits, out=logits)
+    logits /= logits.sum(1, keepdims=True)
+    logits[np.arange(len(chosen)), chosen] -= 1
+    return logits
+
+
+def _log_share(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log softmax of each row at the chosen column. Overwrites ``logits``."""
+    logits -= logits.max(1, keepdims=True)
+    at = logits[np.arange(len(chosen)), chosen]
+    return at - np.log(np.exp(logits, out=logits).sum(1))
+
+
 def _update(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
+    # All row numbers fit 16 bits, which numpy sorts by radix.
+    rows = rows.astype(np.uint16)
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))

@@ -36,11 +36,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives back the text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode_texts(docs.withColumn("original", F.col("text")), "doc_id", "original")
-    decoded = pieces.decode_ids(encoded.withColumn("kept_ids", F.col("ids")), "doc_id", "original", "kept_ids")
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("text_hash"))
+    encoded = pieces.encode_texts(docs, "doc_id", "text_hash")
+    decoded = pieces.decode_ids(encoded.withColumn("kept_ids", F.col("ids")), "doc_id", "text_hash", "kept_ids")
     return decoded.select("doc_id", F.size("kept_ids").alias("n_ids"), F.col("kept_ids").alias("ids"),
-                          (F.col("text") == F.coalesce("original", F.lit(""))).alias("round_trip"))
+                          (text_hash == F.col("text_hash")).alias("round_trip"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
