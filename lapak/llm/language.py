@@ -187,14 +187,14 @@ def _score(shared):
     return run
 
 
-def predict(docs: DataFrame, trees: ContextTrees, *keep: Column, keep_text: bool = False) -> DataFrame:
-    """``keep`` columns, or also the text, of every document with ``lang_pred`` and ``score`` (0 to 1).
+def predict(docs: DataFrame, trees: ContextTrees, *keep: Column) -> DataFrame:
+    """``keep`` columns of every document with ``lang_pred`` and ``score`` (0 to 1).
 
     A text that is missing or has no letter is ``und`` with score 0, and so is
     every text if there was nothing to learn from. Ties go to the first language
     in alphabetical order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
-    rows = docs.select(F.col("text").alias("_judged"), *keep, *([F.col("text")] if keep_text else []))
+    rows = docs.select(F.col("text").alias("_judged"), *keep)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
     return rows.mapInArrow(_score(shared), f"{fields}, lang_pred string, score double")

@@ -35,7 +35,7 @@ CONTEXTS = HEAD + ENDINGS + 1
 START = CONTEXTS - 1
 PAIRS = 8192
 #: Tokens of a chunk, of a gradient step, and words counted in one bucket.
-CHUNK_TOKENS, STEP_TOKENS, BUCKET_WORDS = 400_000, 16_384, 1_000_000
+CHUNK_TOKENS, STEP_TOKENS, BUCKET_WORDS = 1_000_000, 16_384, 1_000_000
 RATE = 0.2
 #: Stands for the end of a text; no word contains a space.
 END = b" "

@@ -115,12 +115,12 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without the lines that were removed; columns as given."""
     verdicts = quality_verdicts(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), "removed")
+        F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed"))
     verdicts = verdicts.dropDuplicates(["_id", "_host", "_hash"])
     match = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.coalesce("source", F.lit("")) == F.col("_host"))
              & (F.xxhash64("text") == F.col("_hash")))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("removed", F.xxhash64(_normalised(x)))), "\n")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_removed", F.xxhash64(_normalised(x)))), "\n")
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest)
     cleaned = docs.join(verdicts, match).withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
