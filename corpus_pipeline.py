@@ -25,9 +25,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is in no recognisable language; fill in missing language labels."""
-    judged = language.predict(docs, language.fit(docs), *[F.col(f"`{c}`") for c in docs.columns if c != "text"], keep_text=True)
+    judged = language.predict(docs, language.fit(docs), F.struct("*").alias("doc"))
     good = judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return good.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return good.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred")).alias("doc")).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
