@@ -108,9 +108,9 @@ def unknown_if_null(column: str) -> Column:
 def sum_else_zero(condition: Column, column: str) -> Column:
     """Sum of ``column`` where the condition holds, other rows adding 0.
 
-    0 when no row qualifies, NULL only over no rows at all.
+    A missing value counts as 0, so the sum is NULL only over no rows at all.
     """
-    return F.sum(F.when(condition, F.col(column)).otherwise(F.lit(0)))
+    return F.sum(F.when(condition, F.coalesce(F.col(column), F.lit(0))).otherwise(F.lit(0)))
 
 
 def sort_bounded(df, *columns):

@@ -178,46 +178,3 @@ def occurrence_number(df: DataFrame, group_column: str, order_column: str, out_c
     return (bucketed.join(offsets, [group_column, "__ob"])
             .withColumn(out_column, (F.col("__off") + F.row_number().over(inside)).cast("bigint"))
             .drop("__ob", "__off"))
-
-
-# Up to this many rows, one task sorts them all for an exact ntile; beyond it
-# the range method of :func:`exact_ntiles` spreads the work.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str, tiles: int = 4,
-           single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """ntile columns with a size check: a global window when the rows fit one
-    task, else :func:`exact_ntiles`. Both give the same buckets.
-
-    ``df`` is counted first, so pass a materialized DataFrame.
-    """
-    if df.count() > single_task_rows:
-        return exact_ntiles(df, specs, id_column, tiles)
-    out = df
-    for spec, out_column in specs:
-        value = F.col(spec.column)
-        direction = value.asc() if spec.ascending else value.desc()
-        if spec.nulls_first:
-            direction = value.asc_nulls_first() if spec.ascending else value.desc_nulls_first()
-        else:
-            direction = value.asc_nulls_last() if spec.ascending else value.desc_nulls_last()
-        order = Window.orderBy(direction, F.col(id_column).asc())
-        out = out.withColumn(out_column, F.ntile(tiles).over(order).cast("int"))
-    return out
-
-
-def median_checked(df: DataFrame, column: str, id_column: str,
-                   single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
-    """One row, ``median``, of a decimal(15,2) column, with a size check.
-
-    Up to ``single_task_rows`` values, one exact ``percentile`` over integer
-    cents (a middle pair averages to a whole half cent, exact in a double);
-    beyond it, :func:`exact_median`.
-    """
-    values = df.where(F.col(column).isNotNull())
-    if values.count() > single_task_rows:
-        return exact_median(values, column, id_column)
-    cents = (F.col(column) * 100).cast("bigint")
-    middle = F.percentile(cents, F.lit(0.5)).cast("decimal(25,1)")
-    return values.agg((middle / 100).alias("median"))

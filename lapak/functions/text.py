@@ -22,7 +22,7 @@ WHITE_SPACE = "".join(chr(c) for c in (
     + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 
 # Accepted order time layouts, tried in order.
-TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm"]
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
 
 KEY_LENGTH = 20
 
@@ -37,23 +37,36 @@ def strip(column: Column) -> Column:
     return F.btrim(column, F.lit(WHITE_SPACE))
 
 
+def _number(column: Column) -> Column:
+    """Text as a decimal number, NULL if it is none.
+
+    Digits after the tenth decimal place are cut off, not rounded: they cannot
+    change how the number truncates, or rounds half away from zero to 2 places.
+    """
+    exact = F.regexp_replace(strip(column), r"^([^eE]*\.\d{10})\d+$", "$1")
+    return exact.try_cast(T.DecimalType(38, 10))
+
+
 def parse_int(column: Column, default: int) -> Column:
     """Text as a decimal number with '.' as point, truncated toward zero; else ``default``."""
-    number = strip(column).try_cast(T.DecimalType(38, 10))
+    number = _number(column)
     return F.coalesce(number.try_cast(T.IntegerType()), F.lit(default))
 
 
 def parse_money(column: Column) -> Column:
     """Text as a number rounded half away from zero to 2 places; else 0."""
-    number = strip(column).try_cast(T.DecimalType(38, 10))
+    number = _number(column)
     return F.coalesce(F.round(number, 2).try_cast(T.DecimalType(15, 2)), F.lit(0).cast(T.DecimalType(15, 2)))
 
 
 def parse_order_time(column: Column) -> Column:
-    """Order time without zone from one of the accepted layouts; NULL otherwise."""
+    """Order time from one of the accepted layouts; NULL otherwise.
+
+    The text is never read as a time of the session's zone, where an hour may be
+    missing when summer time begins.
+    """
     text = strip(column)
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIMESTAMP_FORMATS]
-    return F.coalesce(*parsed).cast(T.TimestampNTZType())
+    return F.when(text.rlike(TIMESTAMP_LAYOUT), text.try_cast(T.TimestampNTZType()))
 
 
 def md5_key(column: Column) -> Column:

@@ -166,8 +166,9 @@ def rejected_export_rows(clean: DataFrame) -> DataFrame:
 
 def tuple_text(columns: list[str]) -> F.Column:
     """A text that is equal for two rows exactly when the columns are (NULL equal to NULL)."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in columns]
-    return F.concat_ws("\u001f", *parts)
+    texts = [F.col(c).cast("string") for c in columns]
+    # Each text follows its length, so no text can pass for the border between two.
+    return F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts])
 
 
 def payment_id(tuple_column: F.Column, k: F.Column) -> F.Column:

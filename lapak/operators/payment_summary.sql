@@ -11,10 +11,10 @@ g AS (
            count(*) FILTER (WHERE status = 'Selesai') AS completed_orders,
            count(*) FILTER (WHERE status = 'Batal') AS cancelled_orders,
            count(*) AS n,
-           sum(CASE WHEN status = 'Selesai' THEN pay ELSE 0 END) AS rev,
+           sum(CASE WHEN status = 'Selesai' THEN coalesce(pay, 0) ELSE 0 END) AS rev,
            sum(pay) FILTER (WHERE status = 'Selesai') AS paid,
            count(pay) FILTER (WHERE status = 'Selesai') AS paid_n,
-           sum(CASE WHEN status = 'Selesai' THEN disc ELSE 0 END) AS disc
+           sum(CASE WHEN status = 'Selesai' THEN coalesce(disc, 0) ELSE 0 END) AS disc
     FROM r GROUP BY payment_method
 ),
 t AS (SELECT sum(n) AS all_rows FROM g)

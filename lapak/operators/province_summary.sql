@@ -11,7 +11,7 @@ g AS (
            count(DISTINCT order_id) AS total_orders,
            count(*) FILTER (WHERE status = 'Selesai') AS completed_orders,
            count(*) FILTER (WHERE status = 'Batal') AS cancelled_orders,
-           sum(CASE WHEN status = 'Selesai' THEN pay ELSE 0 END) AS rev,
+           sum(CASE WHEN status = 'Selesai' THEN coalesce(pay, 0) ELSE 0 END) AS rev,
            sum(pay) FILTER (WHERE status = 'Selesai') AS paid,
            count(pay) FILTER (WHERE status = 'Selesai') AS paid_n,
            count(DISTINCT customer_id) AS unique_customers

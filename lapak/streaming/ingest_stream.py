@@ -153,8 +153,11 @@ PENDING_SCHEMA_COLUMNS = ["row_no"] + ingest.PAYMENT_TUPLE
 
 
 def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_dir: str, state_dir: str,
-                 cfg: Config = DEFAULT, compact_every: int = 20) -> tuple[dict[str, int], Tables]:
-    """Load one micro-batch into the store; return the rows each table gained, and those rows."""
+                 cfg: Config = DEFAULT, compact_every: int = 20) -> tuple[dict[str, int], DataFrame]:
+    """Load one micro-batch into the store; return the rows each table gained, and the order ids it touches.
+
+    A replayed batch gains nothing that its first run stored, but touches the same ids.
+    """
     store.create_store_tables(spark, store_dir)
     stored = store.read_store(spark, store_dir)
     state = BatchState(spark, state_dir, compact_every)
@@ -181,7 +184,8 @@ def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_
         if gained[name]:
             store.append(added.get(name), store_dir, name)
     state.write(epoch, new_state)
-    return gained, added
+    touched = keyed.select("order_id").unionByName(payments.select("order_id")).distinct()
+    return gained, touched.checkpoint(eager=True)
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -207,9 +211,9 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, wo
         ensure_monthly_base(spark, store_dir, monthly_dir, cfg)
 
     def handle(batch_df: DataFrame, epoch: int) -> None:
-        gained, added = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg, compact_every)
-        if monthly_dir and (gained["orders"] or gained["payments"]):
-            restate_months(spark, store_dir, monthly_dir, epoch, added, cfg, compact_every)
+        _, touched = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg, compact_every)
+        if monthly_dir:
+            restate_months(spark, store_dir, monthly_dir, epoch, touched, cfg, compact_every)
 
     writer = read_export_stream(spark, source_dir, files_per_batch).writeStream \
         .option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -255,11 +259,11 @@ def ensure_monthly_base(spark: SparkSession, store_dir: str, monthly_dir: str, c
         .text(os.path.join(base, DONE_MARKER))
 
 
-def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch: int, added: Tables,
+def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch: int, order_ids: DataFrame,
                    cfg: Config = DEFAULT, compact_every: int = 20) -> None:
-    """Recompute the months touched by the batch's new orders and payments; write them as this batch's rows."""
+    """Recompute the months of the batch's orders and payments; write them as this batch's rows."""
     t = store.read_store(spark, store_dir)
-    touched = touched_months(t, added)
+    touched = touched_months(t, order_ids)
     folder = os.path.join(monthly_dir, MONTHLY_VERSIONS, f"epoch={epoch}", uuid.uuid4().hex[:12])
     _monthly_over(t, touched, cfg).withColumn("_epoch", F.lit(epoch)).write.mode("errorifexists").parquet(folder)
     spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
@@ -268,10 +272,9 @@ def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch:
         compact_monthly(spark, monthly_dir, epoch)
 
 
-def touched_months(t: Tables, added: Tables) -> DataFrame:
-    """Months of every stored order whose id gained an order row or a payment in this batch."""
-    ids = added.orders.select("order_id").unionByName(added.payments.select("order_id")).distinct()
-    return (t.orders.where(F.col("order_timestamp").isNotNull()).join(ids, "order_id", "left_semi")
+def touched_months(t: Tables, order_ids: DataFrame) -> DataFrame:
+    """Months of every stored order with one of the given ids."""
+    return (t.orders.where(F.col("order_timestamp").isNotNull()).join(order_ids, "order_id", "left_semi")
             .select(F.trunc(F.to_date("order_timestamp"), "month").alias("order_month")).distinct())
 
 

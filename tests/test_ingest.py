@@ -7,6 +7,7 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapak.model import TABLE_NAMES
 from lapak.operators import ingest
@@ -157,3 +158,24 @@ def test_store_tables_queryable_by_name(spark):
     months = sorted(r[0] for r in spark.sql(f"SELECT year_month FROM {prefix}orders").collect())
     assert months == ["2025-07", "2025-08"]
     assert spark.sql(f"SELECT count(*) FROM {prefix}payments").first()[0] == 2
+
+
+def test_parsing_at_the_edges(spark):
+    from lapak.functions import text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09 02:30:00", "0.00499999999999", "0.99999999999")], "t string, m string, n string")
+        row = df.select(text.parse_order_time(F.col("t")).cast("string").alias("t"), text.parse_money(F.col("m")).cast("string").alias("m"),
+                        text.parse_int(F.col("n"), 7).alias("n")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2025-03-09 02:30:00", "0.00", 0)
+
+
+def test_texts_with_separators_stay_apart(spark):
+    from lapak.operators.ingest import tuple_text
+
+    df = spark.createDataFrame([("a\x1fb", "c"), ("a", "b\x1fc"), ("1:a", None), (None, "1:a")], "x string, y string")
+    assert df.select(tuple_text(["x", "y"])).distinct().count() == 4

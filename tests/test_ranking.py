@@ -92,27 +92,10 @@ def test_segment_rules_cover_all_score_triples(spark):
     assert tuple(special) == ("Hibernating", 9)
 
 
-def test_rfm_scores_equal_on_both_paths(spark, data_root):
-    import os
-
-    from lapak.model import load_marts
-    from lapak.operators import rfm
-
-    t = load_marts(spark, os.path.join(data_root, "odd"))
-    columns = ["customer_id", "r_score", "f_score", "m_score", "segment"]
-    one_task = sorted(tuple(r) for r in rfm.segmented(t).select(*columns).collect())
-    spread = sorted(tuple(r) for r in rfm.segmented(t, single_task_rows=0).select(*columns).collect())
-    assert one_task == spread
-
-
 @pytest.mark.parametrize("values", [["5.00"], ["5.00", "1.01"], ["3.00", "1.00", "2.00"], ["0.01", "0.02", "9.99", "4.50"]])
-def test_median_checked_paths_agree(spark, values):
+def test_exact_median_of_few_values(spark, values):
     from decimal import Decimal
 
-    from lapak.functions.ranking import median_checked
-
     rows = [(f"{i:03d}", Decimal(v)) for i, v in enumerate(values)] + [("nul", None)]
     df = spark.createDataFrame(rows, "id string, v decimal(15,2)")
-    one_task = median_checked(df, "v", "id").first().median
-    spread = median_checked(df, "v", "id", single_task_rows=0).first().median
-    assert Decimal(one_task) == Decimal(spread) == statistics.median(Decimal(v) for v in values)
+    assert Decimal(exact_median(df, "v", "id").first().median) == statistics.median(Decimal(v) for v in values)

@@ -6,6 +6,7 @@ import os
 import uuid
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapak.plans import audit
@@ -70,6 +71,15 @@ def test_quoted_format(spark):
     assert lines[2] == '"with, comma and ""quote"""|2|"-3.00"|""|""'
 
 
+def test_quoted_header_is_first_for_a_computed_view(spark):
+    path = os.path.join(_dir(spark, "bi"), "computed.txt")
+    view = spark.range(0, 40, 1, 8).groupBy((F.col("id") % 7).alias("k")).count().coalesce(1).sortWithinPartitions("k")
+    csv.write_quoted(view, path)
+    lines = _lines(path).splitlines()
+    assert lines[0] == '"k","count"'
+    assert [line.split(",")[0] for line in lines[1:]] == [str(k) for k in range(7)]
+
+
 def test_two_places_format(spark):
     df = spark.createDataFrame([(Decimal("1.5"), 3, 2.0, Decimal("7"))],
                                "a decimal(25,1), b int, c double, d decimal(25,0)")

@@ -3,6 +3,8 @@
 import os
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lapak.model import TABLE_NAMES, load_marts, read_export_table
@@ -57,3 +59,25 @@ def test_stream_equals_batch_load(spark, data_root):
 
     expected = views.revenue_monthly(batch_tables)
     assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
+
+
+@pytest.mark.parametrize("step", ["restate_months", "_monthly_over"])
+def test_dashboard_is_right_after_a_crash(spark, data_root, monkeypatch, step):
+    """The job stops after the store has the batch's rows, and runs again."""
+    data_dir = os.path.join(data_root, "sf0.001")
+    root = os.path.join(checkpoint_root(spark), "tests", f"crash-{uuid.uuid4().hex[:8]}")
+    store_dir = _seeded(spark, data_dir, root)
+    source, work, monthly = (os.path.join(root, name) for name in ("source", "job", "monthly"))
+    read_export_table(spark, data_dir).coalesce(1).write.parquet(os.path.join(source, "chunk-0"))
+    ingest_stream.ensure_monthly_base(spark, store_dir, monthly)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest_stream, step, stop)
+        with pytest.raises(StreamingQueryException):
+            ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly).awaitTermination()
+    ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly).awaitTermination()
+    expected = views.revenue_monthly(store.read_store(spark, store_dir))
+    assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
