@@ -3,13 +3,17 @@
 Text is lower-cased and reduced to words. A line matches a template when the
 Dice coefficient of their word bigrams, twice the shared ones over all, reaches
 a threshold t. That is possible only if their sizes differ by a factor of at
-most (2 - t) / t, so most lines are ruled out by their length. The whole text is
-compared as well, for files that are nothing but a licence. All work is done by
-Spark expressions; the templates are constants of the plan.
+most r = (2 - t) / t, so most lines are ruled out by their length. The same bound
+says that a match shares at least 1 / r of a template's bigrams. It must thus hold
+one of any selection that leaves out fewer than that; texts and lines without such
+an anchor are passed over before their bigrams are built. The whole text is compared
+as well, for files that are nothing but a licence. All work is done by Spark
+expressions; the templates are constants of the plan.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +65,12 @@ def bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def anchors(pairs: tuple[str, ...], reach: float) -> list[str]:
+    """The longest bigrams of a template, as many as are needed for every match to hold one of them."""
+    least_shared = math.ceil(len(pairs) / reach - 1e-9)
+    return sorted(pairs, key=lambda pair: (-len(pair), pair))[:len(pairs) - least_shared + 1]
+
+
 def _pairs(text: Column) -> Column:
     """Distinct word bigrams of a text, as an array."""
     words = F.array_remove(F.split(F.lower(text), "[^a-z0-9]+"), "")
@@ -84,11 +94,13 @@ def licence_notices(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         [(pair, number, licence, len(pairs)) for number, (pairs, licence) in enumerate(known) for pair in pairs],
         "pair string, template int, licence string, template_size int"))
     every = sorted({pair for pairs, _ in known for pair in pairs})
+    chosen = sorted({pair.replace(" ", "[^a-z0-9]+") for pairs, _ in known for pair in anchors(pairs, reach)})
+    anchor = f"(?<![a-z0-9])(?:{'|'.join(chosen)})(?![a-z0-9])"
 
     lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("part")))
     whole = F.array(F.struct(F.lit(-1).alias("line"), F.col("text").alias("part")))
-    parts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(
-        F.when(F.contains("text", F.lit("\n")), F.concat(lines, whole)).otherwise(lines)).alias("p"))
+    parts = docs.where(F.lower("text").rlike(anchor)).select("doc_id", F.monotonically_increasing_id().alias("row"), F.explode(
+        F.when(F.contains("text", F.lit("\n")), F.concat(lines, whole)).otherwise(lines)).alias("p")).where(F.lower("p.part").rlike(anchor))
     compared = F.get(F.transform(F.array(_pairs(F.col("p.part"))), lambda x: F.struct(
         F.size(x).alias("size"), F.filter(x, lambda pair: pair.isin(every)).alias("shared"))), F.lit(0))
     found = parts.select("doc_id", "row", "p.line", compared.alias("c")).select(
