@@ -16,19 +16,24 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.llm.common import int32_lists, tokenizer_file
 
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Distinct words whose pieces one worker remembers between batches.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
+#: Texts that a worker encodes or decodes at a time.
+TEXTS = 2000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -40,16 +45,17 @@ class Pieces:
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         self.merges = proto.trainer_spec.model_type == 2
-        self.add_prefix = proto.normalizer_spec.add_dummy_prefix
+        self.prefix = SPACE if proto.normalizer_spec.add_dummy_prefix else ""
         library = SentencePieceProcessor(model_proto=model)
         kinds = proto.pieces
         self.scores = [p.score for p in kinds]
         self.ids = {p.piece: i for i, p in enumerate(kinds) if p.type == 1}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.data = [p.piece.encode() for p in kinds]
+        data = [p.piece.encode() for p in kinds]
         if self.bytes[0] != self.bytes[1]:
             for byte, at in enumerate(self.bytes):
-                self.data[at] = bytes([byte])
+                data[at] = bytes([byte])
+        self.data = pa.array(data, pa.large_binary())
         self.unknown = library.unk_id()
         self.fallback = proto.trainer_spec.byte_fallback
         self.usable = {piece: i for piece, i in self.ids.items() if not self.merges or self._merge(piece) == [piece]}
@@ -78,13 +84,15 @@ class Pieces:
         pair = (left, right)
         answer = self.apart.get(pair)
         if answer is None:
-            if len(self.apart) > 4 * WORDS_KEPT:
+            if len(self.apart) > WORDS_KEPT:
                 self.apart.clear()
             answer = self.apart[pair] = self._merge(left + right) == [left, right]
         return answer
 
     def _ending(self, key: str) -> tuple[str, tuple[str, ...]]:
         """The longest end of ``key`` that begins a piece, and the pieces that ``key`` ends with, longest first."""
+        if len(self.endings) > WORDS_KEPT:
+            self.endings.clear()
         state = key
         while state and state not in self.starts:
             state = state[1:]
@@ -143,41 +151,37 @@ class Pieces:
         cuts = [i for i, pair in enumerate(zip(word, word[1:]), 1) if pair not in self.inside] if self.fallback else []
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
-    def marked_words(self, text: str) -> list[str]:
-        """The text's words, each with the spaces in front of it as space signs."""
-        if not text:
-            return []
-        marked = (SPACE if self.add_prefix else "") + text.replace(" ", SPACE)
-        if SPACE + SPACE not in marked and self.add_prefix and marked[-1] != SPACE:
-            return [SPACE + word for word in marked[1:].split(SPACE)]
-        parts = marked.split(SPACE)
-        words, signs = ([parts[0]] if parts[0] else []), 0
-        for part in parts[1:]:
-            signs += 1
-            if part:
-                words.append(SPACE * signs + part)
-                signs = 0
-        return words + ([SPACE * signs] if signs else [])
+    def words(self, text: str) -> list[str]:
+        """The text's words with the spaces in front of them as space signs, less the sign that every word begins with."""
+        if self.prefix and text and text[0] != " " and text[-1] != " " and "  " not in text:
+            return text.split(" ")
+        marked = self.prefix + text.replace(" ", SPACE) if text else ""
+        return [word[len(self.prefix):] for word in WORD.findall(marked)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text as 32-bit data."""
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-            self.parts.clear()
-        known, parts = self.known, self.parts
-        split = [self.marked_words(text) for text in texts]
-        fresh = {word: self._split(word) for word in set().union(*split).difference(known)}
-        for part, pieces in self.search(sorted({part for cut in fresh.values() for part in cut if part not in parts})):
+        known, parts, prefix = self.known, self.parts, self.prefix
+        if len(known) > WORDS_KEPT:
+            known.clear()
+            parts.clear()
+        split = [self.words(text) for text in texts]
+        fresh = {word: [prefix + word] if word.isalpha() else self._split(prefix + word) for word in set().union(*split).difference(known)}
+        for part, pieces in self.search(sorted({part for cut in fresh.values() for part in cut}.difference(parts))):
             parts[part] = self._ids(pieces)
         for word, cut in fresh.items():
             known[word] = parts[cut[0]] if len(cut) == 1 else b"".join([parts[part] for part in cut])
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` stand for."""
-        out = b"".join(map(self.data.__getitem__, ids))
-        text = out.decode(errors="replace").replace(SPACE, " ")
-        return text[1:] if self.add_prefix and text[:1] == " " else text
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The texts that lists of ids stand for."""
+        data = self.data.take(ids.flatten())
+        ends = np.frombuffer(data.buffers()[1], np.int64)[data.offset:]
+        lengths = np.array(pc.fill_null(pc.list_value_length(ids), 0), dtype=np.int64)
+        places = ends[np.concatenate(([0], np.cumsum(lengths)))].tolist()
+        joined = memoryview(data.buffers()[2] or b"")
+        texts = [str(joined[a:b], "utf-8", "replace").replace(SPACE, " ") for a, b in zip(places, places[1:])]
+        return [None if missing else text[1:] if self.prefix and text[:1] == " " else text
+                for missing, text in zip(ids.is_null().to_pylist(), texts)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -189,8 +193,8 @@ def _encode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
         for batch in batches:
-            for start in range(0, max(1, len(batch)), 2000):
-                part = batch.slice(start, 2000)
+            for start in range(0, max(1, len(batch)), TEXTS):
+                part = batch.slice(start, TEXTS)
                 data = pieces.encode([text or "" for text in part.column(0).to_pylist()])
                 ids = int32_lists(np.frombuffer(b"".join(data), dtype=np.int32), [len(x) // 4 for x in data])
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], ids], [*part.schema.names[1:], "ids"])
@@ -202,23 +206,25 @@ def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
         for batch in batches:
-            texts = [None if ids is None else pieces.decode(ids) for ids in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(texts, pa.string())], [*batch.schema.names[1:], "text"])
+            for start in range(0, max(1, len(batch)), TEXTS):
+                part = batch.slice(start, TEXTS)
+                texts = pa.array(pieces.decode(part.column(0)), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "text"])
 
     return run
 
 
 def _fields(df: DataFrame) -> str:
-    return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema.fields[1:])
+    return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema.fields)
 
 
 def encode_texts(docs: DataFrame, *keep: str, model_path: str | None = None) -> DataFrame:
     """``keep`` columns and the piece ``ids`` of every text; a missing or empty text has none."""
-    rows = docs.select("text", *keep)
-    return rows.mapInArrow(_encode(tokenizer_file("piece_bpe_32k.model", model_path)), f"{_fields(rows)}ids array<int>")
+    run = _encode(tokenizer_file("piece_bpe_32k.model", model_path))
+    return docs.select("text", *keep).mapInArrow(run, f"{_fields(docs.select(*keep))}ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, *keep: str, model_path: str | None = None) -> DataFrame:
-    """``keep`` columns and the ``text`` that every ``ids`` row stands for; missing ids give a missing text."""
+    """``ids``, ``keep`` columns and the ``text`` that every ``ids`` row stands for; missing ids give a missing text."""
     rows = encoded.select("ids", *keep)
     return rows.mapInArrow(_decode(tokenizer_file("piece_bpe_32k.model", model_path)), f"{_fields(rows)}text string")

@@ -39,9 +39,8 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("text_hash"))
     encoded = pieces.encode_texts(docs, "doc_id", "text_hash")
-    decoded = pieces.decode_ids(encoded.withColumn("kept_ids", F.col("ids")), "doc_id", "text_hash", "kept_ids")
-    return decoded.select("doc_id", F.size("kept_ids").alias("n_ids"), F.col("kept_ids").alias("ids"),
-                          (text_hash == F.col("text_hash")).alias("round_trip"))
+    decoded = pieces.decode_ids(encoded, "doc_id", "text_hash")
+    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (text_hash == F.col("text_hash")).alias("round_trip"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def test_pieces_equal_the_library_and_decode_back():
     texts = [prose(i, "de") for i in range(20)] + ["", "  ", " a  b   c ", "日本語 😀\n\nx", "<s> </s>", "a" * 200, "é ﬁ\x00"]
     ids = [np.frombuffer(x, np.int32).tolist() for x in own.encode(texts)]
     assert ids == library.encode(texts)
-    assert [own.decode(x) for x in ids] == texts
+    assert own.decode(pa.array([None, *ids, None], pa.list_(pa.int32())).slice(1)) == [*texts, None]
 
 
 def test_licence_notices(spark):
@@ -158,6 +158,30 @@ def test_licence_notices(spark):
     assert found == {(1, 1, "MIT"), (4, 0, "Apache-2.0")}
 
 
+def test_licence_notices_equal_a_comparison_with_every_template(spark):
+    """Notices with words dropped, doubled or put in, on both sides of the threshold."""
+    rng, rows = random.Random(5), []
+    for doc_id in range(150):
+        lines = []
+        for _ in range(rng.randint(1, 2)):
+            words = rng.choice(licenses.templates())[1].split()
+            for _ in range(rng.randint(0, 1 + len(words) // 5)):
+                at = rng.randrange(len(words))
+                words[at] = rng.choice(["", f"{words[at]} {words[at]}", f"{words[at]} und", "--"])
+            lines.append(" ".join(words))
+        rows.append((doc_id, "\n".join(lines), None, None))
+    known, wanted = [(set(licenses.bigrams(text)), name) for name, text in licenses.templates()], set()
+    for doc_id, text, *_ in rows:
+        lines = text.split("\n")
+        for line, part in [*enumerate(lines), *([(-1, text)] if len(lines) > 1 else [])]:
+            pairs = set(licenses.bigrams(part))
+            dice, name = min((-2 * len(pairs & other) / (len(pairs) + len(other)), name) for other, name in known)
+            if -dice >= licenses.THRESHOLD:
+                wanted.add((doc_id, line, name, -dice))
+    found = {tuple(row) for row in licenses.licence_notices(documents(spark, rows)).collect()}
+    assert found == wanted and 50 < len(found) < 250
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>" + "x" * 200
     rows = [(5, "http://a/1", long), (3, "http://a/2\r\nX: 1", long), (9, None, long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", "é" * 60)]
