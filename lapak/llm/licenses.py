@@ -105,7 +105,8 @@ def licence_notices(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         F.size(x).alias("size"), F.filter(x, lambda pair: pair.isin(every)).alias("shared"))), F.lit(0))
     found = parts.select("doc_id", "row", "p.line", compared.alias("c")).select(
         "doc_id", "row", "line", "c.size", F.explode("c.shared").alias("pair"))
-    near = (found["pair"] == wanted["pair"]) & F.col("size").between(F.col("template_size") / reach, F.col("template_size") * reach)
+    highest = 2 * F.least("size", "template_size") / (F.col("size") + F.col("template_size"))
+    near = (found["pair"] == wanted["pair"]) & (highest >= threshold)
     scored = found.join(wanted, near).groupBy("doc_id", "row", "line", "size", "template", "licence", "template_size").agg(
         (2 * F.count("*") / (F.col("size") + F.col("template_size"))).alias("dice")).where(F.col("dice") >= threshold)
     best = scored.groupBy("doc_id", "row", "line").agg(F.min(F.struct((-F.col("dice")).alias("d"), "licence")).alias("b"))
