@@ -31,7 +31,7 @@ from lapak.llm.common import int32_lists, tokenizer_file
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Distinct words whose pieces one worker remembers between batches.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 250_000
 #: Texts that a worker encodes or decodes at a time.
 TEXTS = 2000
 UNKNOWN_PENALTY = 10.0
