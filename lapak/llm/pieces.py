@@ -33,7 +33,7 @@ WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: Distinct words whose pieces one worker remembers between batches.
 WORDS_KEPT = 250_000
 #: Texts that a worker encodes or decodes at a time.
-TEXTS = 2000
+TEXTS = 1000
 UNKNOWN_PENALTY = 10.0
 
 
@@ -189,15 +189,19 @@ def load(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _encode(model: bytes):
+def _encode(model: bytes, verify: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load(model)
         for batch in batches:
             for start in range(0, max(1, len(batch)), TEXTS):
                 part = batch.slice(start, TEXTS)
-                data = pieces.encode([text or "" for text in part.column(0).to_pylist()])
+                texts = [text or "" for text in part.column(0).to_pylist()]
+                data = pieces.encode(texts)
                 ids = int32_lists(np.frombuffer(b"".join(data), dtype=np.int32), [len(x) // 4 for x in data])
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], ids], [*part.schema.names[1:], "ids"])
+                columns = {**dict(zip(part.schema.names[1:], part.columns[1:])), "ids": ids}
+                if verify:
+                    columns["round_trip"] = pa.array(map(str.__eq__, texts, pieces.decode(ids)), pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
@@ -218,10 +222,14 @@ def _fields(df: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema.fields)
 
 
-def encode_texts(docs: DataFrame, *keep: str, model_path: str | None = None) -> DataFrame:
-    """``keep`` columns and the piece ``ids`` of every text; a missing or empty text has none."""
-    run = _encode(tokenizer_file("piece_bpe_32k.model", model_path))
-    return docs.select("text", *keep).mapInArrow(run, f"{_fields(docs.select(*keep))}ids array<int>")
+def encode_texts(docs: DataFrame, *keep: str, verify: bool = False, model_path: str | None = None) -> DataFrame:
+    """``keep`` columns and the piece ``ids`` of every text; a missing or empty text has none.
+
+    With ``verify`` the ids are decoded again, and ``round_trip`` tells whether that gives back the text.
+    """
+    run = _encode(tokenizer_file("piece_bpe_32k.model", model_path), verify)
+    schema = f"{_fields(docs.select(*keep))}ids array<int>{', round_trip boolean' if verify else ''}"
+    return docs.select("text", *keep).mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, *keep: str, model_path: str | None = None) -> DataFrame:

@@ -36,11 +36,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether decoding them gives back the text."""
-    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", text_hash.alias("text_hash"))
-    encoded = pieces.encode_texts(docs, "doc_id", "text_hash")
-    decoded = pieces.decode_ids(encoded, "doc_id", "text_hash")
-    return decoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (text_hash == F.col("text_hash")).alias("round_trip"))
+    encoded = pieces.encode_texts(read_table(spark, data_dir, "documents"), "doc_id", verify=True)
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", "round_trip")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,6 +151,14 @@ def test_pieces_equal_the_library_and_decode_back():
     assert own.decode(pa.array([None, *ids, None], pa.list_(pa.int32())).slice(1)) == [*texts, None]
 
 
+def test_encoded_documents_decode_back(spark, odd_rows):
+    docs = documents(spark, odd_rows)
+    encoded = pieces.encode_texts(docs, "doc_id", verify=True)
+    assert encoded.where("round_trip").count() == len(odd_rows)
+    decoded = pieces.decode_ids(encoded, "doc_id").select("doc_id", "text")
+    assert sorted(map(tuple, decoded.collect())) == sorted((row[0], row[1] or "") for row in odd_rows)
+
+
 def test_licence_notices(spark):
     docs = documents(spark, [(1, "intro words here\nReleased under the MIT License.", None, None), (2, None, None, None), (3, "", None, None),
                              (4, "Licensed under the Apache License, Version 2.0.", None, None), (5, prose(3), None, None)])
