@@ -176,15 +176,15 @@ class Model:
     def logits(self, weights: np.ndarray, rank: np.ndarray, one: np.ndarray, two: np.ndarray, pair: np.ndarray):
         """Logits of all classes; for the frequent tokens those of the words in their class; and where these stand."""
         by_one, by_two, by_pair, in_class = self.parts(weights)
-        classes = by_one[one]
-        classes += by_two[two]
-        classes += by_pair[pair]
+        classes = by_one.take(one, axis=0)
+        classes += by_two.take(two, axis=0)
+        classes += by_pair.take(pair, axis=0)
         classes += self.class_bias
         head = np.flatnonzero(rank < HEAD)
         group = rank[head] // CLASS_WORDS
         row = group * CONTEXTS + one[head]
-        words = in_class[row]
-        words += self.word_bias[group]
+        words = in_class.take(row, axis=0)
+        words += self.word_bias.take(group, axis=0)
         return classes, words, head, row
 
     def train(self, weights: np.ndarray, squares: np.ndarray, *features: np.ndarray) -> None:
@@ -229,10 +229,11 @@ def _update(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient:
     order = np.argsort(rows, kind="stable")
     ordered = rows[order]
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-    touched = ordered[starts]
-    step = np.add.reduceat(gradient[order], starts, axis=0)
-    squares[touched] += step * step
-    table[touched] -= RATE * step / np.sqrt(squares[touched] + 1e-6)
+    touched = ordered[starts].astype(np.int64)
+    step = np.add.reduceat(gradient.take(order, axis=0), starts, axis=0)
+    total = squares.take(touched, axis=0) + step * step
+    squares[touched] = total
+    table[touched] -= RATE * step / np.sqrt(total + np.float32(1e-6))
 
 
 def _open(row: dict) -> tuple[np.ndarray, ...]:
