@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from lapak.operators import payments, quality, shipping, views
+from lapak.operators import payments, quality, rfm, shipping, views
 from tables import make_tables, order, payment
 
 
@@ -126,3 +126,11 @@ def test_null_courier_and_literal_unknown_stay_apart(spark):
     t = make_tables(spark, orders, [payment("p1", "o1", 10), payment("p2", "o2", 10)], shipping=shipping_rows)
     couriers = [r.courier for r in shipping.courier_summary(t).collect()]
     assert sorted(couriers) == ["Unknown", "Unknown"]
+
+
+def test_recency_counts_to_the_chosen_date(spark):
+    t = make_tables(spark, [order("o1")], [payment("p1", "o1", 5000)])
+    latest = rfm.customer_rfm(t).collect()[0]
+    later = rfm.customer_rfm(t, as_of=latest.last_order_date + dt.timedelta(days=30)).collect()[0]
+    assert (latest.recency_days, later.recency_days) == (0, 30)
+    assert later[4:] == latest[4:]
