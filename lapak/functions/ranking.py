@@ -52,20 +52,27 @@ def exact_ntile(df: DataFrame, spec: SortSpec, id_column: str, out_column: str,
 
 def exact_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str,
                  tiles: int = 4, boundaries: int = BOUNDARIES,
-                 id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
-    """Add one ntile column per ``(spec, out_column)``, all from one pass."""
-    return _with_ntiles(df, specs, id_column, tiles, boundaries, id_prefix_chars)
+                 id_prefix_chars: int = ID_PREFIX_CHARS, within: list[str] | None = None) -> DataFrame:
+    """Add one ntile column per ``(spec, out_column)``, all from one pass.
+
+    ``within`` names columns without NULLs; each combination of their values
+    gets buckets of its own, and ids need be unique only inside it.
+    """
+    return _with_ntiles(df, specs, id_column, tiles, boundaries, id_prefix_chars, within or [])
 
 
 def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
-                      boundaries: int = BOUNDARIES, id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
+                      boundaries: int = BOUNDARIES, id_prefix_chars: int = ID_PREFIX_CHARS,
+                      within: list[str] | None = None) -> DataFrame:
     """Add ``__i<k>``, the 1-based position of each row in the order of
-    ``specs[k]`` then ``id_column``, and ``__n<k>``, the number of rows.
+    ``specs[k]`` then ``id_column``, and ``__n<k>``, the number of rows, both
+    inside the row's ``within`` group.
 
     The boundaries of every spec come from one aggregate and the range sizes
     of every spec from one grouping-sets aggregate, so the input is read a
     fixed number of times however many orders are asked for.
     """
+    within = within or []
     keyed_cols = {}
     for k, spec in enumerate(specs):
         value = F.col(spec.column)
@@ -75,10 +82,10 @@ def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
     keyed = df.withColumns(keyed_cols)
 
     probabilities = [(i + 1) / (boundaries + 1) for i in range(boundaries)]
-    # One row of boundary arrays: broadcasting it is bounded by construction.
-    bounds = keyed.agg(*[F.percentile_approx(f"__s{k}", probabilities).alias(f"__b{k}")
-                         for k in range(len(specs))])
-    ranged = keyed.crossJoin(F.broadcast(bounds))
+    bounds = keyed.groupBy(*within).agg(*[F.percentile_approx(f"__s{k}", probabilities).alias(f"__b{k}")
+                                          for k in range(len(specs))])
+    # Without groups, the boundary arrays are one row; with groups, Spark decides by their size.
+    ranged = keyed.join(bounds, within) if within else keyed.crossJoin(F.broadcast(bounds))
 
     range_cols = {}
     for k in range(len(specs)):
@@ -92,23 +99,23 @@ def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
     ranged = ranged.withColumns(range_cols).drop(*[f"__b{k}" for k in range(len(specs))])
 
     keys = [[f"__z{k}", f"__u{k}", f"__h{k}", f"__p{k}"] for k in range(len(specs))]
-    all_keys = [c for key in keys for c in key]
-    sizes = ranged.groupingSets(keys, *all_keys).agg(
+    all_keys = within + [c for key in keys for c in key]
+    sizes = ranged.groupingSets([within + key for key in keys], *all_keys).agg(
         F.count(F.lit(1)).alias("__size"),
         *[F.grouping(key[0]).alias(f"__g{k}") for k, key in enumerate(keys)])
 
     out = ranged
     for k, key in enumerate(keys):
-        everything = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        before = Window.orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
-        # At most 2 x (boundaries + 1) x (id prefixes) rows: bounded, so one
-        # window task and a broadcast are safe.
+        everything = Window.partitionBy(*within).orderBy(*key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        before = Window.partitionBy(*within).orderBy(*key).rowsBetween(Window.unboundedPreceding, -1)
+        # At most 2 x (boundaries + 1) x (id prefixes) rows a group: bounded, so
+        # one window task a group is safe, and so is a broadcast of one group.
         offsets = sizes.where(F.col(f"__g{k}") == 0).select(
-            *key,
+            *within, *key,
             F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"),
             F.sum("__size").over(everything).alias(f"__n{k}"))
-        inside = Window.partitionBy(*key).orderBy(F.col(f"__s{k}").asc(), F.col(id_column).asc())
-        out = (out.join(F.broadcast(offsets), key)
+        inside = Window.partitionBy(*within, *key).orderBy(F.col(f"__s{k}").asc(), F.col(id_column).asc())
+        out = (out.join(offsets if within else F.broadcast(offsets), within + key)
                .withColumn(f"__i{k}", F.col("__offset") + F.row_number().over(inside))
                .drop("__offset"))
     return out.drop(*keyed_cols.keys(), *range_cols.keys())
@@ -120,8 +127,8 @@ def _below(value: Column):
 
 
 def _with_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: str, tiles: int,
-                 boundaries: int, id_prefix_chars: int) -> DataFrame:
-    positioned = ordered_positions(df, [spec for spec, _ in specs], id_column, boundaries, id_prefix_chars)
+                 boundaries: int, id_prefix_chars: int, within: list[str]) -> DataFrame:
+    positioned = ordered_positions(df, [spec for spec, _ in specs], id_column, boundaries, id_prefix_chars, within)
     scored = positioned.withColumns({
         out_column: _tile(F.col(f"__i{k}"), F.col(f"__n{k}"), tiles) for k, (_, out_column) in enumerate(specs)})
     return scored.drop(*[f"__i{k}" for k in range(len(specs))], *[f"__n{k}" for k in range(len(specs))])

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapak.model import load_marts, read_export_table
 from lapak.plans import audit, publish
 from lapak.session import fresh_dir
-from lapak.operators import (approx, categories, constraints, export_quality, ingest, payments, quality,
-                             revenue, rfm, shipping, views)
+from lapak.operators import (affinity, approx, categories, constraints, export_quality, ingest, leakage,
+                             order_values, payments, quality, retention, revenue, rfm, shipping, views)
 
 
 def revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,11 @@ order_value_summary = _report(quality.order_value_summary)
 data_quality_report = _report(quality.data_quality_report)
 approx_order_value_quantiles = _report(approx.approx_order_value_quantiles)
 approx_monthly_customers = _report(approx.approx_monthly_customers)
+order_value_quantiles_exact = _report(order_values.order_value_quantiles_exact)
+customer_cohorts = _report(retention.customer_cohorts)
+rfm_segment_migration = _report(retention.rfm_segment_migration)
+revenue_leakage = _report(leakage.revenue_leakage)
+category_affinity = _report(affinity.category_affinity)
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
