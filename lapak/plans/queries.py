@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lapak.model import load_marts, read_export_table
-from lapak.plans import audit, publish
+from lapak.plans import audit, publish, upkeep
 from lapak.session import fresh_dir
 from lapak.operators import (affinity, approx, categories, constraints, export_quality, ingest, leakage,
                              order_values, payments, quality, retention, revenue, rfm, shipping, views)
@@ -204,3 +204,14 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: rows, accepted rows, rejections, repeats and late rows."""
     return export_quality.export_file_quality(read_export_table(spark, data_dir))
+
+
+def update_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders whose status a later export row changed; the updated table goes to the checkpoint folder."""
+    return upkeep.update_order_status(read_export_table(spark, data_dir), load_marts(spark, data_dir).orders,
+                                      fresh_dir(spark, "updated"))
+
+
+def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows kept and set aside when the stored tables are made to obey their keys."""
+    return upkeep.repair_store(spark, load_marts(spark, data_dir), fresh_dir(spark, "repaired"))
