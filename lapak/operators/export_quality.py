@@ -22,8 +22,7 @@ def export_file_quality(export_rows: DataFrame) -> DataFrame:
     keyed = ingest.with_keys(ingest.clean_export_rows(export_rows))
     raw_text = ingest.tuple_text(ingest.EXPORT_COLUMNS[1:])
     repeats = occurrence_number(export_rows.select("row_no", raw_text.alias("_raw")), "_raw", "row_no", "_copy")
-    accepted = (F.col("method_name") != "") & F.col("order_timestamp").isNotNull()
-    rows = keyed.join(repeats.select("row_no", "_copy"), "row_no").withColumn("_accepted", accepted)
+    rows = keyed.join(repeats.select("row_no", "_copy"), "row_no").withColumn("_accepted", ingest.is_accepted())
     first_ids = occurrence_number(rows.where(F.col("_accepted")).select("row_no", "order_id"),
                                   "order_id", "row_no", "_id_copy")
     rows = rows.join(first_ids.select("row_no", "_id_copy"), "row_no", "left")

@@ -148,20 +148,21 @@ def build_shipping_methods(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _accepted() -> F.Column:
+def is_accepted() -> F.Column:
+    """True for cleaned rows that become orders: a shipping option and a readable time."""
     return (F.col("method_name") != "") & F.col("order_timestamp").isNotNull()
 
 
 def build_orders(keyed: DataFrame) -> DataFrame:
     """Accepted rows (an option and a readable time) as order rows with keys and month."""
-    return keyed.where(_accepted()).withColumn(
+    return keyed.where(is_accepted()).withColumn(
         "year_month", F.date_format("order_timestamp", "yyyy-MM")).select(*ORDER_COLUMNS)
 
 
 def rejected_export_rows(clean: DataFrame) -> DataFrame:
     """Rows the load does not accept, with the reason, kept as a quarantine output."""
     reason = F.when(F.col("method_name") == "", F.lit("missing_shipping_option")).otherwise(F.lit("bad_timestamp"))
-    return clean.where(~_accepted()).select("row_no", "order_id", reason.alias("reason"))
+    return clean.where(~is_accepted()).select("row_no", "order_id", reason.alias("reason"))
 
 
 def tuple_text(columns: list[str]) -> F.Column:

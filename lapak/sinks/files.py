@@ -48,6 +48,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file that a path or pattern names, sub-folders included, without hidden ones."""
+    fs, p = _fs(spark, pattern)
+    found = []
+    pending = list(fs.globStatus(p) or [])
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            pending.extend(s for s in fs.listStatus(status.getPath()) if s.getPath().getName()[0] not in "_.")
+        else:
+            found.append(str(status.getPath().toString()))
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file; None if it is empty."""
+    fs, p = _fs(spark, path)
+    java = spark.sparkContext._jvm.java
+    reader = java.io.BufferedReader(java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def staging_dir(base: str) -> str:
     """A new staging folder name under ``base`` for one run."""
     return os.path.join(base, f"{STAGING_PREFIX}{uuid.uuid4().hex[:12]}")
