@@ -38,6 +38,13 @@ class SortSpec:
     ascending: bool = True
     nulls_first: bool = False
 
+    def order(self) -> Column:
+        """The same order as a sort expression."""
+        column = F.col(self.column)
+        if self.ascending:
+            return column.asc_nulls_first() if self.nulls_first else column.asc_nulls_last()
+        return column.desc_nulls_first() if self.nulls_first else column.desc_nulls_last()
+
 
 def exact_ntile(df: DataFrame, spec: SortSpec, id_column: str, out_column: str,
                 tiles: int = 4, boundaries: int = BOUNDARIES,

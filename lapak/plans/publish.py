@@ -25,7 +25,7 @@ Report = Callable[[Tables, Config], DataFrame]
 DASHBOARD_VIEWS: dict[str, Report] = {
     "vw_dashboard_executive": views.dashboard_executive,
     "vw_revenue_monthly": views.revenue_monthly,
-    "vw_rfm_summary": rfm.rfm_summary,
+    "vw_rfm_summary": rfm.rfm_summary_view,
     "vw_shipping_summary": views.shipping_summary,
     "vw_payment_summary": views.payment_summary,
     "vw_category_summary": views.category_summary,
