@@ -1,11 +1,12 @@
 """Document quality rules: simple text counts, and lines that too many documents of a host repeat.
 
 Menus, banners and notices recur across the pages of a host. Each line is
-normalised and hashed, and the documents of the host that hold it are counted.
-Documents that are the same apart from a few lines count once, told apart by the
-smallest hash among their other lines; otherwise the text of a document with
-many copies would pass for a banner. Lines above the limits are removed, and a
-document is rejected when little of it remains.
+normalised and hashed, and the different documents of the host that hold it are
+counted. Copies count once: first those with the same text, then, among the
+documents with lines above the limits, those that are the same apart from such
+lines; otherwise the text of a page that is copied under changing banners would
+pass for a banner. Lines still above the limits are removed, and a document is
+rejected when little of it remains.
 
 All work is done by Spark expressions; each text is read once.
 """
@@ -78,16 +79,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
     ).select("doc_id", "host", "text_hash", "w.*", "n_symbols", "word_chars", "l.*", F.monotonically_increasing_id().alias("row"))
 
 
+def _above_limits(held: DataFrame, per_host: DataFrame) -> DataFrame:
+    """The (host, h) of lines that stand in too many of the rows of ``held``, one for each document and line."""
+    often = held.groupBy("host", "h").agg(F.count("*").alias("docs")).where(F.col("docs") > LINE_DOCS)
+    return often.join(per_host, "host").where(F.col("docs") > LINE_SHARE * F.col("host_docs")).select("host", "h")
+
+
 def frequent_lines(counts: DataFrame) -> DataFrame:
     """Lines above the limits, as (host, h)."""
-    per_host = counts.groupBy("host").agg(F.count("*").alias("host_docs"))
-    held = counts.select("host", F.array_sort(F.array_distinct("lines.h")).alias("hs")).select(
-        "host", F.explode("hs").alias("h"), F.get("hs", F.lit(0)).alias("low"), F.get("hs", F.lit(1)).alias("next"))
-    apart = F.coalesce(F.when(F.col("h") == F.col("low"), F.col("next")).otherwise(F.col("low")), F.lit(0))
-    kinds = held.select("host", "h", apart.alias("apart")).groupBy("host", "h", "apart").agg(F.count("*").alias("n"))
-    spread = kinds.groupBy("host", "h").agg(F.count("*").alias("docs"), F.sum("n").alias("with_copies"))
-    often = spread.where((F.col("docs") > LINE_DOCS) & (3 * F.col("docs") > F.col("with_copies")))
-    return often.join(per_host, "host").where(F.col("docs") > LINE_SHARE * F.col("host_docs")).select("host", "h")
+    texts = stored(counts.select("host", "text_hash", F.array_sort(F.array_distinct("lines.h")).alias("hs"))
+                   .dropDuplicates(["host", "text_hash"]), "distinct-texts")
+    per_host = texts.groupBy("host").agg(F.count("*").alias("host_docs"))
+    held = texts.select("host", "text_hash", F.explode("hs").alias("h"))
+    suspects = stored(_above_limits(held, per_host), "suspect-lines")
+    shared = held.join(suspects, ["host", "h"]).groupBy("host", "text_hash").agg(F.collect_set("h").alias("shared"))
+    own = F.xxhash64(F.array_except("hs", "shared")).alias("own")
+    apart = texts.join(shared, ["host", "text_hash"]).select("host", own, F.explode("shared").alias("h")).distinct()
+    return _above_limits(apart, per_host)
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

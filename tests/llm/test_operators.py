@@ -129,6 +129,19 @@ def test_quality_counts_and_frequent_lines(spark, odd_rows):
     assert kept.where("doc_id = 110").first().text == prose(510)
 
 
+def test_menus_of_several_lines_are_removed(spark):
+    menu = "\n".join(f"Menu entry {name} with a few words" for name in "abcdefghij")
+    rows = [(i, f"{menu}\n{prose(2000 + i, n=6)}\n{prose(4000 + i, n=6)}", "en", "m") for i in range(60)]
+    rows += [(100 + i, f"{menu}\n{prose(6000 + i, n=200)}", "en", "m") for i in range(20)]
+    story = "\n".join(prose(8000 + i) for i in range(3))
+    banners = [f"Banner {name} of this site" for name in "abcdef"]
+    rows += [(200 + i, f"{banners[i % 6]}\n{story}\n{banners[i // 6]}", "en", "m") for i in range(36)]
+    found = {r.doc_id: r for r in quality.quality_verdicts(documents(spark, rows)).collect()}
+    assert all(len(found[i].removed) == 10 for i in [*range(60), *range(100, 120)])
+    assert not any(found[i].kept for i in range(60)) and all(found[i].kept for i in range(100, 120))
+    assert all(found[i].kept and not found[i].removed for i in range(200, 236))  # one story under changing banners
+
+
 def test_language_of_held_out_documents(spark, odd_rows):
     docs = documents(spark, odd_rows)
     trees = language.fit(docs.where("doc_id < 30"))
