@@ -64,7 +64,7 @@ def _assign(pivots: np.ndarray):
     return run
 
 
-def _visits(pivots: np.ndarray, cells: np.ndarray, radius: np.ndarray, near_cells: np.ndarray, near: np.ndarray, k: int):
+def _visits(pivots: np.ndarray, cells: np.ndarray, radius: np.ndarray, near_ids: np.ndarray, near_cells: np.ndarray, near: np.ndarray, k: int):
     """Send each query to the cells that may hold one of its ``k`` best."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +73,9 @@ def _visits(pivots: np.ndarray, cells: np.ndarray, radius: np.ndarray, near_cell
             norm = np.sqrt((q ** 2).sum(1))[:, None] * (1 + 1e-9)
             middle = q @ pivots.T
             sure = middle[:, near_cells] - norm * near
-            # One of the counted vectors may be the query itself, hence k + 1.
-            at_least = -np.partition(-sure, k, axis=1)[:, k] if sure.shape[1] > k else np.full(len(q), -np.inf)
+            # Rows with the query's own id, however many, are no candidates and guarantee nothing.
+            sure[batch.column(0).to_numpy()[:, None] == near_ids] = -np.inf
+            at_least = -np.partition(-sure, k - 1, axis=1)[:, k - 1] if sure.shape[1] >= k else np.full(len(q), -np.inf)
             row, at = np.nonzero(middle[:, cells] + norm * radius >= at_least[:, None] - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(cells[at].astype(np.int32))],
@@ -84,23 +85,27 @@ def _visits(pivots: np.ndarray, cells: np.ndarray, radius: np.ndarray, near_cell
 
 
 def _solve(width: int, k: int):
-    """The ``k`` best vectors of one block for each query of one batch."""
+    """The ``k`` best vectors of one block for each query id of one batch, by the id's best-matching vector."""
 
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         ids = vectors["vec_id"].to_numpy()
         order = np.argsort(ids, kind="stable")
         ids = ids[order]
         x = _matrix(vectors["v"].combine_chunks(), width)[order] if len(ids) else np.zeros((0, width))
-        query_ids = queries["query_id"].to_numpy()
+        queries = queries.sort_by("query_id")
+        query_ids, starts = np.unique(queries["query_id"].to_numpy(), return_index=True)
         q = _matrix(queries["q"].combine_chunks(), width) if len(query_ids) else np.zeros((0, width))
         exact = np.abs(x).max(initial=0) * np.abs(q).max(initial=0) * width < 2 ** 53
         whole = None if exact else np.array([[int(a) for a in row] for row in x.tolist()], dtype=object)
         found = []
-        for query_id, row in zip(query_ids, q):
-            if exact:
-                scores = (x @ row).astype(np.int64)
-            else:
-                scores = np.array([max(-2 ** 63, min(2 ** 63 - 1, s)) for s in whole @ [int(a) for a in row.tolist()]], dtype=np.int64)
+        for query_id, start, end in zip(query_ids, starts, [*starts[1:], len(q)]):
+            scores = np.full(len(ids), -2 ** 63, dtype=np.int64)
+            for row in q[start:end]:
+                if exact:
+                    product = (x @ row).astype(np.int64)
+                else:
+                    product = np.array([max(-2 ** 63, min(2 ** 63 - 1, s)) for s in whole @ [int(a) for a in row.tolist()]], dtype=np.int64)
+                scores = np.maximum(scores, product)
             others = np.flatnonzero(ids != query_id)
             scores = scores[others]
             if len(scores) > k:
@@ -123,11 +128,12 @@ def _counted(column: str, counts: dict[int, int], size: int) -> Column:
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
-    """For each row of (vec_id, v) that ``is_query`` picks: the ``k`` rows with the highest inner product.
+    """For each id among the rows of (vec_id, v) that ``is_query`` picks: the ``k`` rows with the highest inner product.
 
     Returns (query_id, rank, vec_id, score), fewer than ``k`` if there are not as
     many other rows. Ties go to the smaller vec_id. Rows with the query's own id
-    are no candidates. Vectors of different lengths are compared as if filled up
+    are no candidates. An id that stands in several picked rows is one query; if
+    their vectors differ, a candidate's score is its highest with any of them. Vectors of different lengths are compared as if filled up
     with zeros. Scores beyond the range of a long are held at its ends.
     """
     vectors = stored(vectors, "vectors")
@@ -140,11 +146,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     summary = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()}
     nearest = Window.partitionBy("cell").orderBy("distance")
-    near = placed.select("cell", "distance").withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= k + 1).collect()
+    near = placed.select("vec_id", "cell", "distance").withColumn("r", F.row_number().over(nearest)).where(F.col("r") <= k + 1).collect()
     cells = np.array(sorted(summary), dtype=np.int64)
     radius = np.array([summary[c]["radius"] for c in cells.tolist()])
-    visits = _visits(pivots, cells, radius, np.array([r["cell"] for r in near], dtype=np.int64), np.array([r["distance"] for r in near]), k)
-    sent = stored(placed.where(is_query).select("vec_id", "v").mapInArrow(visits, "query_id long, q array<double>, cell int"), "visits")
+    near_ids, near_cells = (np.array([r[name] for r in near], dtype=np.int64) for name in ("vec_id", "cell"))
+    visits = _visits(pivots, cells, radius, near_ids, near_cells, np.array([r["distance"] for r in near]), k)
+    sent = stored(placed.where(is_query).select("vec_id", "v").distinct().mapInArrow(visits, "query_id long, q array<double>, cell int"), "visits")
 
     blocks = _counted("cell", {c: r["n"] for c, r in summary.items()}, BLOCK_VECTORS)
     batches = _counted("cell", {r["cell"]: r["count"] for r in sent.groupBy("cell").count().collect()}, BATCH_QUERIES)

@@ -254,6 +254,20 @@ def test_top_k_equals_brute_force(spark, monkeypatch, block):
     assert found == expected
 
 
+def test_top_k_of_ids_in_several_rows(spark):
+    rng = random.Random(6)
+    rows = [(i, [float(rng.randint(-900, 900)) for _ in range(3)]) for i in range(300)]
+    rows += [rows[0]] * 14 + [rows[1], (2, [-500.0, 800.0, 100.0]), rows[7]]
+    table = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.top_k(table, F.col("vec_id") < 4, 5).collect()}
+    expected = {}
+    for q in range(4):
+        own = [v for i, v in rows if i == q]
+        best = sorted((-max(int(np.dot(v, w)) for w in own), i) for i, v in rows if i != q)[:5]
+        expected |= {(q, rank): (i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert found == expected
+
+
 def test_scores_beat_word_frequencies_on_held_out_texts(spark, odd_rows):
     rows = odd_rows + [(1000 + i, prose(3000 + i, "de" if i % 2 else "en"), None, None) for i in range(300)]
     found = maxent.score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0).collect()
