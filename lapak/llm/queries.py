@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapak.llm import archives, language, licenses, maxent, nearest, packing, pieces, quality, simhash, urls
+from lapak.llm import archives, cosine, language, licenses, maxent, nearest, packing, pieces, quality, simhash, urls
 from lapak.llm.common import crc_bucket, read_table
 
 
@@ -70,3 +70,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, next to that of plain word frequencies."""
     return maxent.score_documents(read_table(spark, data_dir, "documents"), crc_bucket(F.col("doc_id"), 7) == 2)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every vector among the vectors of its label."""
+    return cosine.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
