@@ -25,6 +25,8 @@ from lapak.llm.common import stored
 FRAGMENT, BATCH = 65_536, 32_768
 #: Dimensions read between two looks at the bitmap.
 STEP = 8
+#: Candidates whose whole scores are computed first.
+LIKELY = 256
 SCORES = "anchor_id long, positive_id long, vec_id long, score long"
 
 
@@ -50,38 +52,52 @@ def _fragment(vectors: pa.Table) -> pa.Table:
                      "labels": [vectors["label"].to_numpy()], "columns": [columns.ravel()]})
 
 
-def best_in_windows(q: np.ndarray, columns: np.ndarray, rows: np.ndarray, windows: list[tuple[float, float]], keep: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each window (lowest, highest score): the ``keep`` best of ``rows`` within it, as (rows, scores).
+class Fragment:
+    """A block of vectors, a dimension in each row of ``columns``; all components are whole numbers."""
 
-    ``columns`` holds a dimension in each row; all components are whole numbers.
+    def __init__(self, columns: np.ndarray):
+        self.columns, self.squares = columns, columns ** 2
+        self.lengths = self.squares.sum(0)
+        self.extremes = np.stack([columns.min(1, initial=0), columns.max(1, initial=0)], 1)
+
+
+def best_in_windows(q: np.ndarray, fragment: Fragment, candidates: np.ndarray, windows: list[tuple[float, float]], keep: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each window (lowest, highest score): the ``keep`` best vectors within it, as (places in the fragment, scores).
+
+    ``candidates`` is the bitmap of the vectors that may be chosen.
     """
     order = np.argsort(-np.abs(q), kind="stable")
-    ends = q[:, None] * np.stack([columns.min(1, initial=np.inf), columns.max(1, initial=-np.inf)], 1) if columns.shape[1] else np.zeros((len(q), 2))
+    ends = q[:, None] * fragment.extremes
 
     def unread(values):
         return np.append(np.cumsum(values[order][::-1])[::-1], 0.0)
 
     least, most, length = unread(ends.min(1)), unread(ends.max(1)), np.sqrt(unread(q ** 2))
-    score = np.zeros(len(rows))
-    left = (columns[:, rows] ** 2).sum(0)
-    for start in range(0, len(q), STEP):
-        if not len(rows):
-            break
-        read = order[start:start + STEP]
-        part = columns[read[:, None], rows]
-        score = score + q[read] @ part
-        left = left - (part ** 2).sum(0)
-        end = min(start + STEP, len(q))
+    # Nothing can be told apart before the dimensions that hold most of the anchor's length are read.
+    end = int(np.searchsorted(-length, -length[0] / 2))
+    read = order[:end]
+    rows = np.flatnonzero(candidates)
+    score = (q[read] @ fragment.columns[read])[rows]
+    left = (fragment.lengths - fragment.squares[read].sum(0))[rows]
+    # The whole scores of the most promising vectors tell what a window's best reach at least.
+    likely = rows[np.argpartition(-score, LIKELY)[:LIKELY]] if len(rows) > LIKELY else rows
+    sure = q @ fragment.columns[:, likely]
+    floor, ceiling = np.inf, max(highest for _, highest in windows)
+    for lowest, highest in windows:
+        inside = np.sort(sure[(sure >= lowest) & (sure <= highest)])
+        floor = min(floor, inside[-keep] if len(inside) >= keep else lowest)
+    while len(rows):
         reach = length[end] * np.sqrt(np.maximum(left, 0))
         low, high = score + np.maximum(least[end], -reach), score + np.minimum(most[end], reach)
-        stay = np.zeros(len(rows), dtype=bool)
-        for lowest, highest in windows:
-            sure = low[(low >= lowest) & (high <= highest)]
-            if len(sure) >= keep:
-                lowest = max(lowest, np.partition(sure, len(sure) - keep)[len(sure) - keep])
-            # Scores are whole numbers, so half a point makes up for rounding.
-            stay |= (high >= lowest - 0.5) & (low <= highest + 0.5)
+        # Scores are whole numbers, so half a point makes up for rounding.
+        stay = np.flatnonzero((high >= floor - 0.5) & (low <= ceiling + 0.5))
         rows, score, left = rows[stay], score[stay], left[stay]
+        if end == len(q):
+            break
+        read = order[end:end + STEP]
+        end += len(read)
+        score = score + q[read] @ fragment.columns[read].take(rows, 1)
+        left = left - fragment.squares[read].take(rows, 1).sum(0)
     found = []
     for lowest, highest in windows:
         inside = np.flatnonzero((score >= lowest) & (score <= highest))
@@ -98,15 +114,19 @@ def _search(same_label: bool, keep: int):
         if len(anchors) and len(fragment):
             ids, labels = (fragment[name].combine_chunks().flatten().to_numpy() for name in ("ids", "labels"))
             columns = fragment["columns"].combine_chunks().flatten().to_numpy().reshape(-1, len(ids))
+            largest = max(np.abs(part).max(initial=0) for part in (columns, anchors["q"].combine_chunks().flatten().to_numpy()))
+            # Single precision where it holds every score exactly, with room for half a point.
+            kind = np.float32 if len(columns) * largest ** 2 < 2 ** 22 else np.float64
+            block = Fragment(columns.astype(kind))
             for anchor in anchors.select(["anchor_id", "label", "q", "windows"]).to_pylist():
-                rows = np.flatnonzero(((labels == anchor["label"]) == same_label) & (ids != anchor["anchor_id"]))
+                candidates = ((labels == anchor["label"]) == same_label) & (ids != anchor["anchor_id"])
                 limits = [(w["lowest"], w["highest"]) for w in anchor["windows"]]
-                best = best_in_windows(np.array(anchor["q"]), columns, rows, limits, keep)
+                best = best_in_windows(np.array(anchor["q"], kind), block, candidates, limits, keep)
                 for window, (at, score) in zip(anchor["windows"], best):
                     found.append((np.full(len(at), anchor["anchor_id"]), np.full(len(at), window["positive_id"]), ids[at], score))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0)] * 4
         names = ["anchor_id", "positive_id", "vec_id", "score"]
-        return pa.table([pa.array(np.clip(c, -2 ** 63, 2 ** 63 - 1025).astype(np.int64) if c.dtype == float else c) for c in columns], names=names)
+        return pa.table([pa.array(np.clip(c, -2 ** 63, 2 ** 63 - 1025).astype(np.int64) if c.dtype.kind == "f" else c) for c in columns], names=names)
 
     return run
 
