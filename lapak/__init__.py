@@ -7,6 +7,7 @@ category and regional performance as DataFrame functions built from Spark's
 own expressions. Results are published as SQL views and CSV extracts.
 """
 
-from lapak.model import Config, Tables, load_marts, load_store
+from lapak.model import Config, Tables, load_marts
+from lapak.sources.store import read_store
 
-__all__ = ["Config", "Tables", "load_marts", "load_store"]
+__all__ = ["Config", "Tables", "load_marts", "read_store"]

@@ -134,11 +134,6 @@ def load_marts(spark: SparkSession, data_dir: str) -> Tables:
     return load_tables(spark, data_dir, "mart_{name}.parquet")
 
 
-def load_store(spark: SparkSession, store_dir: str) -> Tables:
-    """The stored tables of a store folder written by :mod:`lapak.sources.store`."""
-    return load_tables(spark, store_dir, "{name}")
-
-
 def read_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export rows as delivered in a data folder (``export_rows.parquet``)."""
     return spark.read.parquet(os.path.join(data_dir, "export_rows.parquet"))

@@ -53,7 +53,7 @@ def dashboard_executive(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def monthly_measures(rows: DataFrame, cfg: Config = DEFAULT) -> list:
-    """Aggregates of the monthly dashboard, shared by the batch and streaming jobs."""
+    """Aggregates of the monthly dashboard."""
     done, cancelled = M.is_completed(cfg), M.is_cancelled(cfg)
     return [
         F.countDistinct("order_id").alias("total_orders"),
@@ -68,16 +68,14 @@ def monthly_measures(rows: DataFrame, cfg: Config = DEFAULT) -> list:
     ]
 
 
-def revenue_monthly(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """Per calendar month of order time: orders, completions, revenue, items, customers."""
+def revenue_monthly(t: Tables, cfg: Config = DEFAULT, exact: bool = False) -> DataFrame:
+    """Per calendar month of order time: orders, completions, revenue, items, customers.
+
+    With ``exact`` a last column ``exact_revenue`` holds the unrounded revenue.
+    """
     rows = joins.orders_with_payments(
         t, ["customer_id", "status", "total_qty", "order_timestamp"], ["total_payment"]
     ).where(F.col("order_timestamp").isNotNull())
-    return monthly_from_rows(rows, cfg)
-
-
-def monthly_from_rows(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """The monthly dashboard over already joined order-payment rows with a timestamp."""
     agg = (rows.withColumn("order_month", M.month_start())
            .groupBy("order_month").agg(*monthly_measures(rows, cfg)))
     return agg.select(
@@ -89,6 +87,7 @@ def monthly_from_rows(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         M.rounded(F.col("_revenue"), 0).alias("total_revenue"),
         M.rounded(M.mean(F.col("_paid"), F.col("_paid_n")), 0).alias("avg_order_value"),
         "total_items_sold", "unique_customers", "paying_customers",
+        *([F.col("_revenue").cast("decimal(25,2)").alias("exact_revenue")] if exact else []),
     ).transform(M.sort_bounded, "order_month")
 
 

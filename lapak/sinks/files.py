@@ -13,7 +13,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v-"
 STAGING_PREFIX = "_staging-"
@@ -30,6 +30,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything but hidden files."""
+    return any(name[0] not in "_." for name in list_names(spark, path))
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, target)
@@ -78,6 +88,15 @@ def staging_dir(base: str) -> str:
     return os.path.join(base, f"{STAGING_PREFIX}{uuid.uuid4().hex[:12]}")
 
 
+def write_once(df: DataFrame, folder: str, name: str) -> None:
+    """Write a complete parquet folder ``name``; leave it alone if an earlier attempt wrote it."""
+    spark, target = df.sparkSession, os.path.join(folder, name)
+    if not exists(spark, target):
+        staging = staging_dir(folder)
+        df.write.mode("errorifexists").parquet(staging)
+        rename(spark, staging, target)
+
+
 def publish(spark: SparkSession, staging: str, base: str) -> str:
     """Turn a completed staging folder into the newest version; return its path."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

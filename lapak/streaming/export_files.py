@@ -27,15 +27,6 @@ LOG = "log"
 REJECTED = "rejected"
 
 
-def _write_once(df: DataFrame, folder: str, name: str) -> None:
-    """Write a complete folder ``name``; leave it alone if an earlier attempt wrote it."""
-    spark, target = df.sparkSession, os.path.join(folder, name)
-    if not files.exists(spark, target):
-        staging = files.staging_dir(folder)
-        df.write.mode("errorifexists").parquet(staging)
-        files.rename(spark, staging, target)
-
-
 def file_summary(clean: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """Per source file: rows, accepted and rejected rows, and order ids new to the store."""
     known = stored_orders.select("order_id", F.lit(True).alias("_known")).distinct()
@@ -52,10 +43,9 @@ def load_file(spark: SparkSession, path: str, store_dir: str, work_dir: str, lab
     """Load one export file into the store and log it under ``label``."""
     rows = materialize(read_export(spark, path))
     clean = ingest.clean_export_rows(rows)
-    store.create_store_tables(spark, store_dir)
     summary = file_summary(clean, store.read_store(spark, store_dir).orders)
-    _write_once(summary, os.path.join(work_dir, LOG), label)
-    _write_once(ingest.rejected_export_rows(clean), os.path.join(work_dir, REJECTED), label)
+    files.write_once(summary, os.path.join(work_dir, LOG), label)
+    files.write_once(ingest.rejected_export_rows(clean), os.path.join(work_dir, REJECTED), label)
     ingest_export(spark, rows, store_dir)
 
 

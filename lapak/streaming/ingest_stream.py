@@ -1,41 +1,34 @@
 """Load export rows continuously with Structured Streaming.
 
-Export files dropped into a folder are read as a stream with a declared
-schema; each micro-batch is loaded into the store by ``foreachBatch`` with the
-rules of the batch load, and the monthly revenue dashboard is restated for the
-months the batch changed. Progress lives in the query's checkpoint folder.
-
-The result equals one batch load of all rows, whatever the batch boundaries:
-
-* Orders and dimensions: a batch only adds keys the store lacks, and rows
-  arrive in ``row_no`` order, so the lowest ``row_no`` still wins.
-* Payments: a payment's occurrence number counts identical value tuples over
-  the whole export, and a row yields a payment once its order id is accepted
-  anywhere in the export. Because the order id is part of the tuple, all
-  copies of a tuple become eligible together. The job therefore keeps, per
-  micro-batch, the order ids it accepted, the per-tuple count of eligible
-  rows, and the rows still waiting for their order id; numbering in a batch
-  continues from the counts of earlier batches.
-
-Replays are harmless: the store only gains rows it lacks, and each batch's
-state is written to a fresh attempt folder and marked complete, so a replayed
-batch reads the same earlier state and writes an equal copy. Nothing is
-deleted.
+Export rows dropped into a folder are read as a stream with a declared schema;
+``foreachBatch`` loads each micro-batch into the store with the rules of the batch
+load, and restates the monthly figures of the months it touched. Progress lives in
+the query's checkpoint folder.
+
+The result equals one batch load of all rows, whatever the batch boundaries. Keys
+that the store lacks are all a batch adds, and rows arrive in ``row_no`` order, so
+the lowest ``row_no`` still wins. A payment's number counts equal payments of its
+order over the whole export. The cleaned rows are therefore kept in a plain table
+with a partition for each batch, and a batch is loaded together with all earlier
+rows of its orders.
+
+Replays are harmless: a batch's partition appears once, complete, and the store
+only gains rows that it lacks.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapak.functions import measures as M
-from lapak.model import DEFAULT, TABLE_NAMES, Config, Tables
-from lapak.operators import ingest, views
-from lapak.plans.ingest_job import Batch, ConstraintError, count_rows, validate
+from lapak.model import DEFAULT, TABLE_NAMES, Config
+from lapak.operators import ingest
+from lapak.plans import monthly
+from lapak.plans.ingest_job import count_rows, load_clean_rows
 from lapak.sinks import files
 from lapak.sources import store
 
@@ -43,149 +36,27 @@ EXPORT_SCHEMA = T.StructType(
     [T.StructField("row_no", T.LongType(), False)]
     + [T.StructField(name, T.StringType(), True) for name in ingest.EXPORT_COLUMNS[1:]])
 
-STATE_PARTS = ("accepted", "eligible", "pending")
-DONE_MARKER = "_COMPLETE"
-
-
-class BatchState:
-    """Per-batch state written under ``state_dir/<part>/epoch=<n>/<attempt>``.
-
-    Every ``compact_every`` batches a snapshot of a part as of that batch is
-    written under ``state_dir/<part>/_snapshot/upto=<n>/<attempt>``; readers
-    take the newest snapshot older than their batch and only the deltas after
-    it, so a long-running stream reads a bounded number of folders.
-    """
-
-    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 20):
-        self.spark = spark
-        self.state_dir = state_dir
-        self.compact_every = compact_every
-
-    def _completed(self, folder: str) -> list[tuple[int, str]]:
-        """(number, path) of each sub-folder ``name=<n>`` holding a completed attempt."""
-        chosen = []
-        for entry in files.list_names(self.spark, folder):
-            if "=" not in entry:
-                continue
-            path = os.path.join(folder, entry)
-            done = [a for a in files.list_names(self.spark, path)
-                    if files.exists(self.spark, os.path.join(path, a, DONE_MARKER))]
-            if done:
-                chosen.append((int(entry.split("=")[1]), os.path.join(path, done[0])))
-        return sorted(chosen)
-
-    def _sources(self, part: str, before_epoch: int) -> tuple[str | None, list[str]]:
-        base = os.path.join(self.state_dir, part)
-        snapshots = [(n, p) for n, p in self._completed(os.path.join(base, "_snapshot")) if n < before_epoch]
-        upto, snapshot = snapshots[-1] if snapshots else (-1, None)
-        deltas = [p for n, p in self._completed(base) if upto < n < before_epoch]
-        return snapshot, deltas
-
-    def read(self, part: str, schema: str, before_epoch: int) -> DataFrame:
-        snapshot, deltas = self._sources(part, before_epoch)
-        paths = ([snapshot] if snapshot else []) + deltas
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _write(self, folder: str, df: DataFrame) -> None:
-        attempt = os.path.join(folder, uuid.uuid4().hex[:12])
-        df.write.mode("errorifexists").parquet(attempt)
-        self.spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
-            .text(os.path.join(attempt, DONE_MARKER))
-
-    def write(self, epoch: int, frames: dict[str, DataFrame]) -> None:
-        for part, df in frames.items():
-            self._write(os.path.join(self.state_dir, part, f"epoch={epoch}"), df)
-        if self.compact_every and (epoch + 1) % self.compact_every == 0:
-            self.compact(epoch)
+ARRIVED = "arrived"
 
-    def compact(self, epoch: int) -> None:
-        """Write snapshots of the state as of ``epoch`` (included)."""
-        accepted = self.read("accepted", ACCEPTED_SCHEMA, epoch + 1).distinct()
-        eligible = self.read("eligible", ELIGIBLE_SCHEMA, epoch + 1).groupBy("_tuple").agg(
-            F.sum("_count").cast("bigint").alias("_count"))
-        pending = self.read("pending", PENDING_SCHEMA, epoch + 1).join(accepted, "order_id", "left_anti") \
-            .select(*PENDING_SCHEMA_COLUMNS)
-        for part, df in (("accepted", accepted), ("eligible", eligible), ("pending", pending)):
-            self._write(os.path.join(self.state_dir, part, "_snapshot", f"upto={epoch}"), df)
 
+def rows_of_batch_orders(spark: SparkSession, arrived_dir: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """All rows up to batch ``epoch`` whose order id occurs in that batch."""
+    rows = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(arrived_dir)
+    ids = rows.where(F.col("batch") == epoch).select("order_id").distinct()
+    # Order ids start with the month, so the files' statistics rule out most earlier batches.
+    prefixes = [r[0] for r in ids.select(F.substring("order_id", 1, store.PREFIX)).distinct().collect()]
+    alike = reduce(lambda a, b: a | b, [F.col("order_id").startswith(p) for p in prefixes], F.lit(False))
+    return rows.where((F.col("batch") <= epoch) & alike).join(ids, "order_id", "left_semi").select(*schema.names)
 
-ACCEPTED_SCHEMA = "order_id string"
-ELIGIBLE_SCHEMA = "_tuple string, _count bigint"
-PENDING_SCHEMA = ", ".join(
-    ["row_no bigint", "order_id string", "payment_method string"]
-    + [f"{c} decimal(15,2)" for c in ingest.PAYMENT_TUPLE[2:]])
 
-
-def _payments_for_batch(keyed: DataFrame, state: BatchState, epoch: int) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The batch's numbered payment rows and the state it leaves behind."""
-    orders = ingest.build_orders(keyed)
-    batch_accepted = orders.select("order_id").distinct()
-    accepted_before = state.read("accepted", ACCEPTED_SCHEMA, epoch).distinct()
-    eligible_before = state.read("eligible", ELIGIBLE_SCHEMA, epoch).groupBy("_tuple").agg(
-        F.sum("_count").alias("_before"))
-    # Rows of earlier batches still waiting: those whose order id no earlier batch accepted.
-    pending_before = state.read("pending", PENDING_SCHEMA, epoch).join(accepted_before, "order_id", "left_anti")
-
-    accepted_now = accepted_before.unionByName(batch_accepted).distinct()
-    payment_rows = keyed.select(*PENDING_SCHEMA_COLUMNS)
-    candidates = payment_rows.unionByName(pending_before.select(*PENDING_SCHEMA_COLUMNS))
-    eligible = candidates.join(accepted_now, "order_id", "left_semi").withColumn(
-        "_tuple", ingest.tuple_text(ingest.PAYMENT_TUPLE))
-    still_pending = payment_rows.join(accepted_now, "order_id", "left_anti")
-
-    local = ingest.occurrence_number(eligible, "_tuple", "row_no", "_local")
-    numbered = (local.join(eligible_before, "_tuple", "left")
-                .withColumn("_k", F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
-                .withColumn("payment_id", ingest.payment_id(F.col("_tuple"), F.col("_k"))))
-    payments = numbered.select(*ingest.PAYMENT_COLUMNS, "_tuple", "_k")
-
-    new_state = {
-        "accepted": batch_accepted.join(accepted_before, "order_id", "left_anti"),
-        "eligible": eligible.groupBy("_tuple").agg(F.count(F.lit(1)).alias("_count")),
-        "pending": still_pending,
-    }
-    return payments, new_state
-
-
-PENDING_SCHEMA_COLUMNS = ["row_no"] + ingest.PAYMENT_TUPLE
-
-
-def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_dir: str, state_dir: str,
-                 cfg: Config = DEFAULT, compact_every: int = 20) -> tuple[dict[str, int], DataFrame]:
-    """Load one micro-batch into the store; return the rows each table gained, and the order ids it touches.
-
-    A replayed batch gains nothing that its first run stored, but touches the same ids.
-    """
-    store.create_store_tables(spark, store_dir)
-    stored = store.read_store(spark, store_dir)
-    state = BatchState(spark, state_dir, compact_every)
-
-    keyed = ingest.with_keys(ingest.clean_export_rows(export_rows)).checkpoint(eager=True)
-    payments, new_state = _payments_for_batch(keyed, state, epoch)
-    orders = ingest.build_orders(keyed)
-    batch = Batch(
-        customers=ingest.new_dimension(ingest.build_customers(keyed), stored.customers, "customer_id"),
-        products=ingest.new_dimension(ingest.build_products(keyed), stored.products, "product_id"),
-        shipping_methods=ingest.new_dimension(ingest.build_shipping_methods(keyed), stored.shipping_methods,
-                                              "shipping_id"),
-        orders=ingest.new_orders(orders, stored.orders),
-        payments=ingest.new_payments(payments, stored.payments),
-    )
-    batch = Batch(**{name: getattr(batch, name).checkpoint(eager=True) for name in TABLE_NAMES})
-    added = batch.as_tables()
-    problems = validate(added, stored).collect()
-    if problems:
-        detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.violating_rows}" for r in problems)
-        raise ConstraintError(f"batch {epoch} breaks store constraints, nothing written: {detail}")
-    gained = count_rows(added)
-    for name in TABLE_NAMES:
-        if gained[name]:
-            store.append(added.get(name), store_dir, name)
-    state.write(epoch, new_state)
-    touched = keyed.select("order_id").unionByName(payments.select("order_id")).distinct()
-    return gained, touched.checkpoint(eager=True)
+def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_dir: str, work_dir: str) -> DataFrame:
+    """Load one micro-batch into the store; return its rows and the earlier rows of its orders, cleaned."""
+    clean = ingest.clean_export_rows(export_rows)
+    arrived = os.path.join(work_dir, ARRIVED)
+    files.write_once(clean, arrived, f"batch={epoch}")
+    rows = rows_of_batch_orders(spark, arrived, clean.schema, epoch)
+    load_clean_rows(spark, rows, store_dir)
+    return rows
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -198,25 +69,22 @@ def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: in
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, work_dir: str,
                         files_per_batch: int | None = 1, monthly_dir: str | None = None,
-                        available_now: bool = True, cfg: Config = DEFAULT, compact_every: int = 20):
+                        available_now: bool = True, cfg: Config = DEFAULT):
     """Start the continuous load; returns the running query.
 
-    ``work_dir`` holds the query checkpoint and the per-batch state. With
-    ``monthly_dir`` the monthly revenue dashboard is restated there after
-    every batch.
+    ``work_dir`` holds the query checkpoint and the rows that arrived. With
+    ``monthly_dir`` the monthly figures there are restated after every batch.
     """
-    checkpoint = os.path.join(work_dir, "checkpoint")
-    state_dir = os.path.join(work_dir, "state")
     if monthly_dir:
-        ensure_monthly_base(spark, store_dir, monthly_dir, cfg)
+        monthly.ensure_months(spark, store_dir, monthly_dir, cfg)
 
-    def handle(batch_df: DataFrame, epoch: int) -> None:
-        _, touched = ingest_batch(spark, batch_df, epoch, store_dir, state_dir, cfg, compact_every)
+    def handle(batch: DataFrame, epoch: int) -> None:
+        rows = ingest_batch(spark, batch, epoch, store_dir, work_dir)
         if monthly_dir:
-            restate_months(spark, store_dir, monthly_dir, epoch, touched, cfg, compact_every)
+            monthly.restate(spark, store_dir, monthly_dir, rows, epoch + 1, cfg)
 
     writer = read_export_stream(spark, source_dir, files_per_batch).writeStream \
-        .option("checkpointLocation", checkpoint).foreachBatch(handle)
+        .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -226,104 +94,3 @@ def stream_totals(spark: SparkSession, store_dir: str, baseline: dict[str, int])
     now = count_rows(store.read_store(spark, store_dir))
     rows = [(name, now[name] - baseline[name], now[name]) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_after bigint")
-
-
-# ---- Monthly dashboard kept current -------------------------------------------------
-
-MONTHLY_VERSIONS = "restated"
-
-
-def _monthly_over(t: Tables, months: DataFrame | None, cfg: Config) -> DataFrame:
-    orders = t.orders.where(F.col("order_timestamp").isNotNull())
-    if months is not None:
-        orders = orders.join(months, views_month_key(), "left_semi")
-    rows = orders.select("order_id", "customer_id", "status", "total_qty", "order_timestamp").join(
-        t.payments.select("order_id", "total_payment"), "order_id")
-    return views.monthly_from_rows(rows, cfg)
-
-
-def views_month_key():
-    return F.trunc(F.to_date(F.col("order_timestamp")), "month") == F.col("order_month")
-
-
-def ensure_monthly_base(spark: SparkSession, store_dir: str, monthly_dir: str, cfg: Config = DEFAULT) -> None:
-    """Write the dashboard over the whole store once, as the version every restatement builds on."""
-    base = os.path.join(monthly_dir, "base")
-    if files.exists(spark, os.path.join(base, DONE_MARKER)):
-        return
-    store.create_store_tables(spark, store_dir)
-    folder = os.path.join(base, uuid.uuid4().hex[:12])
-    _monthly_over(store.read_store(spark, store_dir), None, cfg).withColumn("_epoch", F.lit(-1)) \
-        .write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([(folder,)], "path string").coalesce(1).write.mode("errorifexists") \
-        .text(os.path.join(base, DONE_MARKER))
-
-
-def restate_months(spark: SparkSession, store_dir: str, monthly_dir: str, epoch: int, order_ids: DataFrame,
-                   cfg: Config = DEFAULT, compact_every: int = 20) -> None:
-    """Recompute the months of the batch's orders and payments; write them as this batch's rows."""
-    t = store.read_store(spark, store_dir)
-    touched = touched_months(t, order_ids)
-    folder = os.path.join(monthly_dir, MONTHLY_VERSIONS, f"epoch={epoch}", uuid.uuid4().hex[:12])
-    _monthly_over(t, touched, cfg).withColumn("_epoch", F.lit(epoch)).write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
-        .text(os.path.join(folder, DONE_MARKER))
-    if compact_every and (epoch + 1) % compact_every == 0:
-        compact_monthly(spark, monthly_dir, epoch)
-
-
-def touched_months(t: Tables, order_ids: DataFrame) -> DataFrame:
-    """Months of every stored order with one of the given ids."""
-    return (t.orders.where(F.col("order_timestamp").isNotNull()).join(order_ids, "order_id", "left_semi")
-            .select(F.trunc(F.to_date("order_timestamp"), "month").alias("order_month")).distinct())
-
-
-def _completed_attempt(spark: SparkSession, folder: str) -> str | None:
-    done = [a for a in files.list_names(spark, folder) if files.exists(spark, os.path.join(folder, a, DONE_MARKER))]
-    return os.path.join(folder, done[0]) if done else None
-
-
-def _monthly_rows(spark: SparkSession, monthly_dir: str) -> DataFrame:
-    """Base rows, the newest snapshot and every restatement after it, each tagged with its batch."""
-    base_marker = spark.read.text(os.path.join(monthly_dir, "base", DONE_MARKER)).first()[0]
-    parts = [spark.read.parquet(base_marker)]
-    restated = os.path.join(monthly_dir, MONTHLY_VERSIONS)
-    snapshots = []
-    for entry in files.list_names(spark, os.path.join(restated, "_snapshot")):
-        path = _completed_attempt(spark, os.path.join(restated, "_snapshot", entry))
-        if path:
-            snapshots.append((int(entry.split("=")[1]), path))
-    upto = -1
-    if snapshots:
-        upto, path = max(snapshots)
-        parts.append(spark.read.parquet(path))
-    for entry in files.list_names(spark, restated):
-        if not entry.startswith("epoch=") or int(entry.split("=")[1]) <= upto:
-            continue
-        path = _completed_attempt(spark, os.path.join(restated, entry))
-        if path:
-            parts.append(spark.read.parquet(path))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("order_month").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "_epoch"]),
-                                                       F.col("_epoch")).alias("r"))
-    return latest.select("r.*")
-
-
-def compact_monthly(spark: SparkSession, monthly_dir: str, epoch: int) -> None:
-    """Write the dashboard as of ``epoch`` as a snapshot, so later reads skip the earlier restatements."""
-    folder = os.path.join(monthly_dir, MONTHLY_VERSIONS, "_snapshot", f"upto={epoch}", uuid.uuid4().hex[:12])
-    _latest(_monthly_rows(spark, monthly_dir)).withColumn("_epoch", F.lit(epoch)) \
-        .write.mode("errorifexists").parquet(folder)
-    spark.createDataFrame([], "x string").coalesce(1).write.mode("errorifexists") \
-        .text(os.path.join(folder, DONE_MARKER))
-
-
-def current_monthly(spark: SparkSession, monthly_dir: str) -> DataFrame:
-    """The dashboard now: per month, the row of the latest batch that restated it."""
-    return _latest(_monthly_rows(spark, monthly_dir)).transform(M.sort_bounded, "order_month")

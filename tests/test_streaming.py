@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lapak.model import TABLE_NAMES, load_marts, read_export_table
 from lapak.operators import views
+from lapak.plans import monthly
 from lapak.plans.ingest_job import ingest_export
 from lapak.session import checkpoint_root
 from lapak.sources import store
@@ -36,48 +37,41 @@ def test_stream_equals_batch_load(spark, data_root):
     stream_store = _seeded(spark, data_dir, root)
     source = os.path.join(root, "source")
     work = os.path.join(root, "job")
-    monthly = os.path.join(root, "monthly")
+    monthly_dir = os.path.join(root, "monthly")
     high = export.agg(F.max("row_no")).first()[0]
     cuts = [0, high // 4, high // 2, (3 * high) // 4, high + 1]
     for i in range(4):
         chunk = export.where((F.col("row_no") >= cuts[i]) & (F.col("row_no") < cuts[i + 1])).coalesce(1)
         chunk.write.parquet(os.path.join(source, f"chunk-{i:03d}"))
         if i in (1, 3):
-            # State is compacted every two batches, so both snapshots and deltas are read.
-            query = ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), stream_store, work,
-                                                      monthly_dir=monthly, compact_every=2)
+            query = ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), stream_store, work, monthly_dir=monthly_dir)
             query.awaitTermination()
 
     batch_tables = store.read_store(spark, batch_store)
     stream_tables = store.read_store(spark, stream_store)
     for name in TABLE_NAMES:
         assert _rows(stream_tables.get(name)) == _rows(batch_tables.get(name)), name
-    snapshots = [p for p in os.listdir(os.path.join(work.replace("file:", ""), "state", "eligible", "_snapshot"))]
-    assert sorted(snapshots) == ["upto=1", "upto=3"]
-    monthly_snapshots = os.listdir(os.path.join(monthly.replace("file:", ""), "restated", "_snapshot"))
-    assert sorted(monthly_snapshots) == ["upto=1", "upto=3"]
-
     expected = views.revenue_monthly(batch_tables)
-    assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
+    assert _rows(monthly.revenue_monthly(spark, monthly_dir)) == _rows(expected)
 
 
-@pytest.mark.parametrize("step", ["restate_months", "_monthly_over"])
+@pytest.mark.parametrize("step", ["restate", "figures_of"])
 def test_dashboard_is_right_after_a_crash(spark, data_root, monkeypatch, step):
     """The job stops after the store has the batch's rows, and runs again."""
     data_dir = os.path.join(data_root, "sf0.001")
     root = os.path.join(checkpoint_root(spark), "tests", f"crash-{uuid.uuid4().hex[:8]}")
     store_dir = _seeded(spark, data_dir, root)
-    source, work, monthly = (os.path.join(root, name) for name in ("source", "job", "monthly"))
+    source, work, monthly_dir = (os.path.join(root, name) for name in ("source", "job", "monthly"))
     read_export_table(spark, data_dir).coalesce(1).write.parquet(os.path.join(source, "chunk-0"))
-    ingest_stream.ensure_monthly_base(spark, store_dir, monthly)
+    monthly.ensure_months(spark, store_dir, monthly_dir)
 
     def stop(*args, **kwargs):
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as broken:
-        broken.setattr(ingest_stream, step, stop)
+        broken.setattr(monthly, step, stop)
         with pytest.raises(StreamingQueryException):
-            ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly).awaitTermination()
-    ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly).awaitTermination()
+            ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly_dir).awaitTermination()
+    ingest_stream.start_ingest_stream(spark, os.path.join(source, "*"), store_dir, work, monthly_dir=monthly_dir).awaitTermination()
     expected = views.revenue_monthly(store.read_store(spark, store_dir))
-    assert _rows(ingest_stream.current_monthly(spark, monthly)) == _rows(expected)
+    assert _rows(monthly.revenue_monthly(spark, monthly_dir)) == _rows(expected)
