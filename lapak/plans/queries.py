@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapak.model import load_marts, read_export_table
 from lapak.plans import audit, publish, upkeep
 from lapak.session import fresh_dir
-from lapak.operators import (affinity, approx, categories, constraints, export_quality, ingest, leakage,
+from lapak.operators import (affinity, approx, categories, constraints, cube, export_quality, ingest, leakage,
                              order_values, payments, quality, retention, revenue, rfm, shipping, views)
 
 
@@ -107,6 +107,7 @@ customer_cohorts = _report(retention.customer_cohorts)
 rfm_segment_migration = _report(retention.rfm_segment_migration)
 revenue_leakage = _report(leakage.revenue_leakage)
 category_affinity = _report(affinity.category_affinity)
+sales_cube = _report(cube.sales_cube)
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
