@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lapak.functions import measures as M
 from lapak.model import DEFAULT, Config, Tables
 from lapak.operators import categories, payments, quality, revenue, rfm, shipping, views
+from lapak.session import materialize
 from lapak.sinks import csv, files
 
 Report = Callable[[Tables, Config], DataFrame]
@@ -32,18 +33,18 @@ DASHBOARD_VIEWS: dict[str, Report] = {
     "vw_province_summary": views.province_summary,
 }
 
-# Export file -> (source name, operator, grows with the data).
-REPORT_EXPORTS: dict[str, tuple[str, Report, bool]] = {
-    "dashboard_executive.csv": ("dashboard_executive", views.dashboard_executive, False),
-    "dashboard_revenue_monthly.csv": ("revenue_monthly", views.revenue_monthly, False),
-    "dashboard_rfm_summary.csv": ("rfm_summary", rfm.rfm_summary, False),
-    "dashboard_shipping_summary.csv": ("shipping_summary", views.shipping_summary, False),
-    "category_analysis.csv": ("category_analysis", categories.category_analysis, False),
-    "data_quality_report.csv": ("data_quality_report", quality.data_quality_report, False),
-    "revenue_trend.csv": ("revenue_trend", revenue.revenue_trend, False),
-    "rfm_segmentation.csv": ("rfm_segmentation", rfm.rfm_segmentation, True),
-    "shipping_performance.csv": ("shipping_performance", shipping.shipping_performance, False),
-    "payment_analysis.csv": ("payment_analysis", payments.payment_analysis, False),
+# Export file -> (source name, operator).
+REPORT_EXPORTS: dict[str, tuple[str, Report]] = {
+    "dashboard_executive.csv": ("dashboard_executive", views.dashboard_executive),
+    "dashboard_revenue_monthly.csv": ("revenue_monthly", views.revenue_monthly),
+    "dashboard_rfm_summary.csv": ("rfm_summary", rfm.rfm_summary),
+    "dashboard_shipping_summary.csv": ("shipping_summary", views.shipping_summary),
+    "category_analysis.csv": ("category_analysis", categories.category_analysis),
+    "data_quality_report.csv": ("data_quality_report", quality.data_quality_report),
+    "revenue_trend.csv": ("revenue_trend", revenue.revenue_trend),
+    "rfm_segmentation.csv": ("rfm_segmentation", rfm.rfm_segmentation),
+    "shipping_performance.csv": ("shipping_performance", shipping.shipping_performance),
+    "payment_analysis.csv": ("payment_analysis", payments.payment_analysis),
 }
 
 QUOTED_VIEWS: dict[str, Report] = {
@@ -77,34 +78,36 @@ def register_dashboard_views(spark: SparkSession, t: Tables, cfg: Config = DEFAU
 
 
 def csv_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per written file (a plain file or a folder of parts): data rows (lines minus one header per
-    part), header fields, bytes."""
-    lines = (spark.read.option("recursiveFileLookup", True)
-             .text(folder)
-             .select("value", F.col("_metadata.file_path").alias("part"),
+    """Per file in a folder: data rows (lines minus the header), header, bytes."""
+    lines = (spark.read.text(os.path.join(folder, "*"))
+             .select("value", F.col("_metadata.file_name").alias("file_name"),
                      F.col("_metadata.file_size").alias("size"),
                      F.col("_metadata.file_block_start").alias("block"),
                      F.monotonically_increasing_id().alias("seq")))
-    # A plain file is named after itself; a part is named after its folder.
-    pieces = F.split(F.col("part"), "/")
-    file_name = F.when(F.element_at(pieces, -1).startswith("part-"), F.element_at(pieces, -2)) \
-        .otherwise(F.element_at(pieces, -1))
-    per_part = lines.groupBy("part").agg(
-        F.count(F.lit(1)).alias("lines"), F.first("size").alias("size"),
-        F.min_by("value", F.struct("block", "seq")).alias("header"))
-    return per_part.groupBy(file_name.alias("file_name")).agg(
-        (F.sum("lines") - F.count(F.lit(1))).cast("bigint").alias("data_rows"),
-        F.first("header").alias("header"),
-        F.sum("size").cast("bigint").alias("bytes"))
-
-
-def export_report_csv(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Write the ten report and view exports as a new version under ``out_dir``."""
+    return lines.groupBy("file_name").agg(
+        (F.count(F.lit(1)) - 1).alias("data_rows"),
+        F.min_by("value", F.struct("block", "seq")).alias("header"),
+        F.first("size").cast("bigint").alias("bytes"))
+
+
+class Results:
+    """Reports over one state of the tables, each computed once however many files it goes to."""
+
+    def __init__(self, t: Tables, cfg: Config = DEFAULT):
+        self.tables, self.cfg, self.done = t, cfg, {}
+
+    def get(self, name: str, report: Report) -> DataFrame:
+        if name not in self.done:
+            self.done[name] = materialize(report(self.tables, self.cfg))
+        return self.done[name]
+
+
+def export_report_csv(spark: SparkSession, results: Results, out_dir: str) -> DataFrame:
+    """Publish the ten report and view exports under ``out_dir``; return each file's rows and columns."""
     staging = files.staging_dir(out_dir)
-    for file_name, (_, report, grows) in REPORT_EXPORTS.items():
-        csv.write_csv(report(t, cfg), os.path.join(staging, file_name), single_part=not grows)
-    version = files.publish(spark, staging, out_dir)
-    return _manifest(spark, version)
+    for file_name, (source, report) in REPORT_EXPORTS.items():
+        csv.write_csv(results.get(source, report), os.path.join(staging, file_name))
+    return _manifest(spark, files.publish(spark, staging, out_dir))
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,12 +117,12 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     ).transform(M.sort_bounded, "file_name")
 
 
-def export_views_quoted(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+def export_views_quoted(spark: SparkSession, results: Results, out_dir: str) -> DataFrame:
     """Write three views as fully quoted comma (NAME_clean.csv) and pipe (NAME.txt) files."""
     staging = files.staging_dir(out_dir)
     written = []
     for name, view in QUOTED_VIEWS.items():
-        df = view(t, cfg)
+        df = results.get(name, view)
         for file_name, sep in ((f"{name}_clean.csv", ","), (f"{name}.txt", "|")):
             csv.write_quoted(df, os.path.join(staging, file_name), sep)
             written.append((file_name, sep, len(df.columns)))
@@ -130,35 +133,27 @@ def export_views_quoted(spark: SparkSession, t: Tables, out_dir: str, cfg: Confi
         .transform(M.sort_bounded, "file_name")
 
 
-def publish_dashboard_bundle(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Write the four numbered dashboard tabs as a new bundle version; return row counts."""
+def publish_dashboard_bundle(spark: SparkSession, results: Results, out_dir: str) -> DataFrame:
+    """Publish the four numbered dashboard tabs under ``out_dir``; return each file's rows and columns."""
     staging = files.staging_dir(out_dir)
-    for file_name, (_, report) in BUNDLE.items():
-        csv.write_csv(csv.fixed_two_places(report(t, cfg)), os.path.join(staging, file_name))
-    version = files.publish(spark, staging, out_dir)
-    return _manifest(spark, version)
-
-
-REFRESH = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("source", T.StringType()),
-                        T.StructField("data_rows", T.LongType())])
+    for file_name, (source, report) in BUNDLE.items():
+        csv.write_csv(csv.fixed_two_places(results.get(source, report)), os.path.join(staging, file_name))
+    return _manifest(spark, files.publish(spark, staging, out_dir))
 
 
 def refresh_reports(spark: SparkSession, export_rows: DataFrame, store_dir: str, exports_dir: str,
                     bundle_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    """Monthly refresh: load the export, then rewrite every export and the dashboard bundle.
+    """Monthly refresh: load the export, then publish every export and the dashboard bundle anew.
 
-    Reports are computed over the store as it is after the load. Each export
-    set is published as a new version, replacing the previous one as a whole.
+    Reports are computed over the store as it is after the load. A set of files is
+    replaced as a whole, and left as it is if nothing in it changed.
     """
     from lapak.plans.ingest_job import ingest_export
     from lapak.sources.store import read_store
 
     ingest_export(spark, export_rows, store_dir)
-    t = read_store(spark, store_dir)
-    reports = export_report_csv(spark, t, exports_dir, cfg)
-    bundle = publish_dashboard_bundle(spark, t, bundle_dir, cfg)
-    sources = [(name, source) for name, (source, _, _) in REPORT_EXPORTS.items()] + \
-              [(name, source) for name, (source, _) in BUNDLE.items()]
-    source_df = spark.createDataFrame(sources, "file_name string, source string")
-    written = reports.select("file_name", "data_rows").unionByName(bundle.select("file_name", "data_rows"))
-    return source_df.join(written, "file_name").select("file_name", "source", "data_rows").transform(M.sort_bounded, "file_name")
+    results = Results(read_store(spark, store_dir), cfg)
+    written = export_report_csv(spark, results, exports_dir).unionByName(publish_dashboard_bundle(spark, results, bundle_dir))
+    sources = [(name, source) for name, (source, _) in [*REPORT_EXPORTS.items(), *BUNDLE.items()]]
+    return spark.createDataFrame(sources, "file_name string, source string").join(written, "file_name").select(
+        "file_name", "source", "data_rows").transform(M.sort_bounded, "file_name")

@@ -1,10 +1,11 @@
 """File-system helpers for published outputs, through Hadoop's file system API
 so they work on any storage Spark can write to.
 
-Published sets are versioned: a run writes every file into a staging folder
-it creates itself, then renames that folder to a new version name. Readers
-take the newest version, so a set is replaced as a whole and a half-written
-set is never visible. Earlier versions are left in place.
+A published set of files lives in one fixed folder, ``<base>/current``. A run
+writes every file into a staging folder of its own. If the content is that of the
+current set, nothing is published. Otherwise the staging folder takes the fixed
+name and the earlier set is kept as ``<base>/until-<time>``, so a set is replaced
+as a whole and a half-written one is never visible.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-VERSION_PREFIX = "v-"
+CURRENT, EARLIER = "current", "until-"
 STAGING_PREFIX = "_staging-"
 
 
@@ -50,6 +51,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that the calling job made in this run."""
+    fs, p = _fs(spark, folder)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; empty when it does not exist."""
     fs, p = _fs(spark, folder)
@@ -97,15 +104,33 @@ def write_once(df: DataFrame, folder: str, name: str) -> None:
         rename(spark, staging, target)
 
 
-def publish(spark: SparkSession, staging: str, base: str) -> str:
-    """Turn a completed staging folder into the newest version; return its path."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    final = os.path.join(base, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:6]}")
-    rename(spark, staging, final)
-    return final
+def content(spark: SparkSession, folder: str) -> dict[str, str]:
+    """MD5 of each visible file of a folder, read block by block; meant for bounded reports."""
+    digests, result = spark.sparkContext._jvm.org.apache.commons.codec.digest.DigestUtils, {}
+    for name in list_names(spark, folder):
+        fs, path = _fs(spark, os.path.join(folder, name))
+        if name[0] not in "_." and fs.getFileStatus(path).isFile():
+            stream = fs.open(path)
+            try:
+                result[name] = digests.md5Hex(stream)
+            finally:
+                stream.close()
+    return result
 
 
-def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest published version under ``base``, if any."""
-    versions = [n for n in list_names(spark, base) if n.startswith(VERSION_PREFIX)]
-    return os.path.join(base, versions[-1]) if versions else None
+def publish(spark: SparkSession, staging: str, base: str) -> str:
+    """Make a completed staging folder of this run the current set, unless nothing changed; return the set's path."""
+    current = current_set(base)
+    if exists(spark, current):
+        if content(spark, staging) == content(spark, current):
+            remove_own(spark, staging)
+            return current
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        rename(spark, current, os.path.join(base, f"{EARLIER}{stamp}"))
+    rename(spark, staging, current)
+    return current
+
+
+def current_set(base: str) -> str:
+    """Where readers find the published files under ``base``, by their fixed names."""
+    return os.path.join(base, CURRENT)

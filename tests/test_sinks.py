@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapak.plans import audit
+from lapak.plans import audit, publish
 from lapak.session import checkpoint_root
 from lapak.sinks import csv, files
+from test_ingest import export
 
 
 def _dir(spark, label):
@@ -87,14 +88,29 @@ def test_two_places_format(spark):
     assert (str(row.a), row.b, str(row.c), str(row.d)) == ("1.50", 3, "2.00", "7")
 
 
-def test_versions_replace_as_a_whole(spark):
-    base = _dir(spark, "versions")
-    for content in ("first", "second"):
+def test_sets_are_replaced_as_a_whole_and_only_when_changed(spark):
+    base = _dir(spark, "sets")
+    seen = []
+    for label in ("first", "second", "second"):
         staging = files.staging_dir(base)
-        spark.createDataFrame([(content,)], "value string").coalesce(1).write.text(os.path.join(staging, "x.csv"))
-        files.publish(spark, staging, base)
-    latest = files.latest_version(spark, base)
-    assert spark.read.text(os.path.join(latest, "x.csv")).first().value == "second"
+        csv.write_csv(spark.createDataFrame([(label,)], "value string"), os.path.join(staging, "x.csv"))
+        csv.write_csv(spark.createDataFrame([(1,)], "n int"), os.path.join(staging, "same.csv"))
+        assert files.publish(spark, staging, base) == files.current_set(base)
+        seen.append(sorted(name.split("-")[0] for name in files.list_names(spark, base)))
+    assert seen == [["current"], ["current", "until"], ["current", "until"]]
+    assert _lines(os.path.join(base, "current", "x.csv")) == "value\nsecond\n"
+
+
+def test_a_second_refresh_changes_no_file(spark):
+    folder = _dir(spark, "refresh")
+    store_dir, reports, bundle = (os.path.join(folder, name) for name in ("store", "exports", "dashboard"))
+    rows = export(spark, [{"order_id": "2507A"}, {"order_id": "2507B", "status_pesanan": "Batal"}])
+    first = publish.refresh_reports(spark, rows, store_dir, reports, bundle).collect()
+    paths = glob.glob(os.path.join(folder.replace("file:", ""), "*", "current", "*.csv"))
+    assert len(first) == len(paths) == 14 and all(os.path.isfile(path) for path in paths)
+    times = {path: os.stat(path).st_mtime_ns for path in paths}
+    assert publish.refresh_reports(spark, rows, store_dir, reports, bundle).collect() == first
+    assert {path: os.stat(path).st_mtime_ns for path in paths} == times
 
 
 def test_audit_reports_missing_files(spark):
