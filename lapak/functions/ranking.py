@@ -141,21 +141,6 @@ def _with_ntiles(df: DataFrame, specs: list[tuple[SortSpec, str]], id_column: st
     return scored.drop(*[f"__i{k}" for k in range(len(specs))], *[f"__n{k}" for k in range(len(specs))])
 
 
-def exact_median(df: DataFrame, column: str, id_column: str,
-                 boundaries: int = BOUNDARIES, id_prefix_chars: int = ID_PREFIX_CHARS) -> DataFrame:
-    """One row, ``median``: the middle value of the non-NULL ``column``
-    values, the mean of the two middle values when their number is even.
-
-    Positions come from :func:`ordered_positions`, so no task holds all values.
-    """
-    values = df.where(F.col(column).isNotNull())
-    positioned = ordered_positions(values, [SortSpec(column)], id_column, boundaries, id_prefix_chars)
-    lower = F.floor((F.col("__n0") + 1) / 2)
-    upper = F.floor((F.col("__n0") + 2) / 2)
-    middle = positioned.where((F.col("__i0") == lower) | (F.col("__i0") == upper))
-    return middle.agg(F.try_divide(F.sum(column), F.count(column)).alias("median"))
-
-
 def _tile(i: Column, n: Column, tiles: int) -> Column:
     q = F.floor(n / tiles).cast("long")
     r = (n % tiles).cast("long")

@@ -134,6 +134,11 @@ def load_marts(spark: SparkSession, data_dir: str) -> Tables:
     return load_tables(spark, data_dir, "mart_{name}.parquet")
 
 
+def mart_names(data_dir: str) -> dict[str, str]:
+    """What SQL calls each stored table of a data folder."""
+    return {name: f"parquet.`{os.path.join(data_dir, f'mart_{name}.parquet')}`" for name in TABLE_NAMES}
+
+
 def read_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export rows as delivered in a data folder (``export_rows.parquet``)."""
     return spark.read.parquet(os.path.join(data_dir, "export_rows.parquet"))

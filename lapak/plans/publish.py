@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import reduce
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +24,15 @@ from lapak.sinks import csv, files
 
 Report = Callable[[Tables, Config], DataFrame]
 
-# SQL view name -> view operator.
-DASHBOARD_VIEWS: dict[str, Report] = {
-    "vw_dashboard_executive": views.dashboard_executive,
-    "vw_revenue_monthly": views.revenue_monthly,
-    "vw_rfm_summary": rfm.rfm_summary_view,
-    "vw_shipping_summary": views.shipping_summary,
-    "vw_payment_summary": views.payment_summary,
-    "vw_category_summary": views.category_summary,
-    "vw_province_summary": views.province_summary,
+# SQL view -> the query whose rows it holds.
+DASHBOARD_VIEWS = {
+    "vw_dashboard_executive": "dashboard_executive",
+    "vw_revenue_monthly": "revenue_monthly",
+    "vw_rfm_summary": "rfm_summary",
+    "vw_shipping_summary": "shipping_summary",
+    "vw_payment_summary": "payment_summary",
+    "vw_category_summary": "category_summary",
+    "vw_province_summary": "province_summary",
 }
 
 # Export file -> (source name, operator).
@@ -65,16 +67,17 @@ MANIFEST = T.StructType([T.StructField("file_name", T.StringType()),
                          T.StructField("columns", T.IntegerType())])
 
 
-def register_dashboard_views(spark: SparkSession, t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """Register the seven views for SQL under their fixed names; return each view's row count."""
-    for name, view in DASHBOARD_VIEWS.items():
-        view(t, cfg).createOrReplaceTempView(name)
-    counts = [spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}")
-              for name in DASHBOARD_VIEWS]
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+def register_dashboard_views(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """Store the seven dashboard views in the catalog, for all sessions; return each view's row count.
+
+    ``tables`` tells what SQL calls each stored table (see ``lapak.sources.store.sql_names``).
+    The views replace earlier ones and read the tables whenever they are queried.
+    """
+    text = resources.files("lapak.plans").joinpath("dashboard_views.sql").read_text()
+    for statement in text.format(**tables, segment=rfm.segment_sql()).split(";\n"):
+        spark.sql(statement)
+    counts = [spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in DASHBOARD_VIEWS]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def csv_profile(spark: SparkSession, folder: str) -> DataFrame:

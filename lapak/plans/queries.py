@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapak.model import load_marts, read_export_table
+from lapak.model import load_marts, mart_names, read_export_table
 from lapak.plans import audit, publish, upkeep
 from lapak.session import fresh_dir
 from lapak.operators import (affinity, approx, categories, constraints, cube, export_quality, ingest, leakage,
@@ -174,7 +174,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the seven dashboard views for SQL; return their row counts."""
-    return publish.register_dashboard_views(spark, load_marts(spark, data_dir))
+    return publish.register_dashboard_views(spark, mart_names(data_dir))
 
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def publish_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and stored bytes of the tables, row counts of the views."""
-    return audit.profile_tables(spark, load_marts(spark, data_dir))
+    return audit.profile_tables(spark, load_marts(spark, data_dir), mart_names(data_dir))
 
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

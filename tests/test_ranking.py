@@ -2,13 +2,12 @@
 
 import random
 import re
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapak.functions.ranking import SortSpec, exact_median, exact_ntile, exact_ntiles, occurrence_number
-from lapak.operators.rfm import segment_columns
+from lapak.functions.ranking import SortSpec, exact_ntile, exact_ntiles, occurrence_number
+from lapak.operators.rfm import segment
 
 
 def brute_ntile(values, tiles, ascending, nulls_first):
@@ -60,13 +59,6 @@ def test_ntile_row_window_is_partitioned_by_range(spark):
     assert re.search(r"row_number\(\) windowspecdefinition\(__z0#\d+, __u0#\d+, __h0#\d+, __p0#\d+", plan)
 
 
-@pytest.mark.parametrize("values", [[5], [5, 1], [3, 1, 2], [4, 4, 1, 9], [2, 8, 8, 8, 8, 1, 7, 0, 3, 3]])
-def test_exact_median(spark, values):
-    df = spark.createDataFrame([(f"{i:03d}", v) for i, v in enumerate(values)] + [("nul", None)], "id string, v int")
-    got = exact_median(df, "v", "id", boundaries=3, id_prefix_chars=1).collect()[0].median
-    assert float(got) == statistics.median(values)
-
-
 def test_occurrence_number_with_hot_group(spark):
     rng = random.Random(1)
     rows = [(i, "hot" if rng.random() < 0.4 else f"g{rng.randrange(5)}") for i in range(200)]
@@ -81,21 +73,10 @@ def test_occurrence_number_with_hot_group(spark):
 
 def test_segment_rules_cover_all_score_triples(spark):
     triples = [(r, f, m) for r in range(1, 5) for f in range(1, 5) for m in range(1, 5)]
-    df = spark.createDataFrame(triples, "r int, f int, m int")
-    name, priority = segment_columns(F.col("r"), F.col("f"), F.col("m"))
-    counts = {r.segment: r.n for r in df.select(name.alias("segment")).groupBy("segment")
-              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    df = segment(spark.createDataFrame(triples, "r_score int, f_score int, m_score int"))
+    counts = {r.segment: r["count"] for r in df.groupBy("segment").count().collect()}
     assert counts == {"Champions": 4, "Loyal Customers": 4, "Potential Loyalists": 10, "New Customers": 5,
                       "Promising": 3, "At Risk": 4, "Need Attention": 8, "Cannot Lose Them": 8, "Lost": 1,
                       "Hibernating": 17}
-    special = df.where((F.col("r") == 4) & (F.col("f") == 4) & (F.col("m") == 1)).select(name, priority).first()
+    special = df.where("r_score = 4 and f_score = 4 and m_score = 1").select("segment", "segment_priority").first()
     assert tuple(special) == ("Hibernating", 9)
-
-
-@pytest.mark.parametrize("values", [["5.00"], ["5.00", "1.01"], ["3.00", "1.00", "2.00"], ["0.01", "0.02", "9.99", "4.50"]])
-def test_exact_median_of_few_values(spark, values):
-    from decimal import Decimal
-
-    rows = [(f"{i:03d}", Decimal(v)) for i, v in enumerate(values)] + [("nul", None)]
-    df = spark.createDataFrame(rows, "id string, v decimal(15,2)")
-    assert Decimal(exact_median(df, "v", "id").first().median) == statistics.median(Decimal(v) for v in values)

@@ -1,20 +1,41 @@
-"""The SQL views read the stored tables and hold the rows of their reports."""
+"""The SQL views hold the rows of their reports, in every session."""
 
+import datetime as dt
 import os
 import re
+import uuid
+
+import pytest
 
 from lapak.model import load_marts
-from lapak.operators import constraints, rfm
-from lapak.plans import publish
+from lapak.operators import constraints
+from lapak.plans import publish, queries
+from lapak.session import checkpoint_root
+from lapak.sources import store
+from tables import make_tables, order, payment
 
 
-def test_views_read_the_tables(spark, data_root):
-    t = load_marts(spark, os.path.join(data_root, "sf0.001"))
-    counts = {r.view_name: r.row_count for r in publish.register_dashboard_views(spark, t).collect()}
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_views_equal_their_reports(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    counts = {r.view_name: r.row_count for r in queries.register_dashboard_views(spark, data_dir).collect()}
     assert set(counts) == set(publish.DASHBOARD_VIEWS)
-    for name in publish.DASHBOARD_VIEWS:
-        assert any("mart_orders" in path for path in spark.table(name).inputFiles()), name
-    assert spark.table("vw_rfm_summary").collect() == rfm.rfm_summary(t).collect()
+    other = spark.newSession()
+    for name, source in publish.DASHBOARD_VIEWS.items():
+        report, rows = getattr(queries, source)(spark, data_dir), other.table(name).collect()
+        assert other.table(name).columns == report.columns
+        assert [f.dataType for f in other.table(name).schema] == [f.dataType for f in report.schema], name
+        assert rows == report.collect() and len(rows) == counts[name], name
+
+
+def test_views_over_a_store_follow_its_loads(spark):
+    folder = os.path.join(checkpoint_root(spark), "tests", f"views-{uuid.uuid4().hex[:8]}")
+    store.copy_tables(make_tables(spark, [order("2401A")], [payment("a", "2401A", 5)]), folder)
+    publish.register_dashboard_views(spark, store.sql_names(folder))
+    more = make_tables(spark, [order("2402B", ts=dt.datetime(2024, 2, 1))], [payment("b", "2402B", 7)])
+    store.append(more.orders, folder, "orders")
+    store.append(more.payments, folder, "payments")
+    assert [(r.year_month, int(r.total_revenue)) for r in spark.table("vw_revenue_monthly").collect()] == [("2024-01", 5), ("2024-02", 7)]
 
 
 def test_constraints_scan_each_table_once_and_parents_twice(spark, data_root):
