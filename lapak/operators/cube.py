@@ -1,88 +1,20 @@
-"""The sales cube: orders, revenue and exact customer counts for any mix of four dimensions.
-
-Distinct counts don't add up, so a cube usually copies every fact row for every
-mix of dimensions. Here the facts are read and grouped once, at the finest grain:
-
-* Customers get numbers, and a group keeps a bitmap of those it has. Bitmaps of
-  coarser groups are the union of the finer ones.
-* Nearly every order lies in one finest group and counts once in each coarser
-  group, so its count adds up. The few orders that are spread over several groups
-  are counted for each mix of dimensions on their own.
-"""
+"""The sales cube: orders, revenue and exact customer counts for any mix of four dimensions."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapak.functions import measures as M
+from lapak.functions.grains import at_each_grain, numbered
 from lapak.model import DEFAULT, Config, Tables
 from lapak.operators import joins
 from lapak.operators.views import payment_category_contains
-from lapak.session import materialize
 
 DIMENSIONS = ("order_month", "province", "courier", "payment_category")
-#: Each mix of dimensions as flags: whether the dimension at that place is chosen.
-LEVELS = list(product((True, False), repeat=len(DIMENSIONS)))
-
-
-def _level_name(chosen: tuple[bool, ...]) -> str:
-    return "+".join(name for name, on in zip(DIMENSIONS, chosen) if on) or "total"
-
-
-def _numbered_customers(t: Tables) -> DataFrame:
-    """Customers with a number each; stored, so that every task sees the same numbers."""
-    numbers = materialize(t.customers.select("customer_id").distinct().withColumn("_number", F.monotonically_increasing_id()))
-    return t.customers.select("customer_id", "province").join(numbers, "customer_id")
-
-
-def _cell(level, place, number, done, cancelled, paid, orders) -> Column:
-    values = {"level": (F.lit(level), "int"), "number": (number, "bigint"), "done": (done, "bigint"), "cancelled": (cancelled, "bigint"),
-              "paid": (paid, "decimal(25,2)"), "orders": (orders, "bigint")}
-    return F.struct(place.alias("place"), *[value.cast(kind).alias(name) for name, (value, kind) in values.items()])
-
-
-def _chosen(flags: tuple[bool, ...]) -> Callable[[Column], Column]:
-    """Clears the dimensions of a place that aren't chosen."""
-    return lambda place: F.struct(*[F.when(F.lit(on), place[name]).alias(name) for name, on in zip(DIMENSIONS, flags)])
-
-
-def _counted_at(level: int) -> Callable[[Column], Column]:
-    """A cell that holds one order at a place of the given level."""
-    nothing = F.lit(None)
-    return lambda place: _cell(level, place, nothing, F.lit(0), F.lit(0), nothing, F.lit(1))
-
-
-def finest_groups(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """Additive figures and customer bitmaps for each value of the dimensions and each range of customers.
-
-    Rows with a ``_level`` hold orders that are spread over several groups, counted for that level only.
-    """
-    rows = joins.orders_with_payments(t, ["customer_id", "shipping_id", "status", "order_timestamp"], ["payment_method", "total_payment"])
-    rows = rows.join(_numbered_customers(t), "customer_id")
-    rows = joins.with_shipping(rows, t, ["courier_name"])
-    done, cancelled = M.is_completed(cfg), M.is_cancelled(cfg)
-    place = F.struct(M.month_start().alias("order_month"), "province", F.col("courier_name").alias("courier"),
-                     payment_category_contains().alias("payment_category"))
-    parts = rows.select("order_id", "_number", place.alias("place"), M.flag(done).alias("done"), M.flag(cancelled).alias("cancelled"),
-                        F.when(done, F.col("total_payment")).alias("paid")).groupBy("order_id", "place", "_number").agg(
-        F.sum("done").alias("done"), F.sum("cancelled").alias("cancelled"), F.sum("paid").cast("decimal(25,2)").alias("paid"))
-    orders = parts.groupBy("order_id").agg(F.collect_list(F.struct("place", "_number", "done", "cancelled", "paid")).alias("parts"))
-
-    places = F.array_distinct(F.col("parts.place"))
-    lone = F.size(places) == 1
-    # One part of an order that lies in one group carries its count.
-    main = F.transform("parts", lambda p, i: _cell(None, p["place"], p["_number"], p["done"], p["cancelled"], p["paid"], F.when(lone & (i == 0), 1).otherwise(0)))
-    spread = [F.transform(F.array_distinct(F.transform(places, _chosen(flags))), _counted_at(level)) for level, flags in enumerate(LEVELS)]
-    cells = orders.select(F.explode(F.when(lone, main).otherwise(F.concat(main, *spread))).alias("c"))
-    number = F.col("c.number")
-    return cells.groupBy(F.col("c.level").alias("_level"), *[F.col(f"c.place.{d}").alias(d) for d in DIMENSIONS],
-                         F.bitmap_bucket_number(number).alias("_range")).agg(
-        F.sum("c.orders").alias("orders"), F.sum("c.done").alias("done"), F.sum("c.cancelled").alias("cancelled"),
-        F.sum("c.paid").cast("decimal(25,2)").alias("paid"), F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("customers"))
+MIXES = [[name for name, on in zip(DIMENSIONS, chosen) if on] for chosen in product((True, False), repeat=len(DIMENSIONS))]
 
 
 def sales_cube(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
@@ -90,18 +22,17 @@ def sales_cube(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
 
     ``level`` names the chosen dimensions; the others are NULL. A missing value is a group of its own.
     """
-    fine = materialize(finest_groups(t, cfg))
-    sums = [F.sum("orders").alias("orders"), F.sum("done").alias("done"), F.sum("cancelled").alias("cancelled"), F.sum("paid").alias("paid")]
-    mixes = [[F.col("_range"), *[F.col(d) for d, on in zip(DIMENSIONS, chosen) if on]] for chosen in LEVELS]
-    plain = fine.where("_level is null")
-    # A dimension that isn't chosen sets its bit, the first dimension the highest; LEVELS are in that order.
-    merged = plain.groupingSets(mixes, "_range", *DIMENSIONS).agg(
-        F.grouping_id().alias("_level"), *sums, F.bitmap_or_agg("customers").alias("customers"))
-    ranges = merged.select("_level", *DIMENSIONS, "orders", "done", "cancelled", "paid", F.bitmap_count("customers").alias("customers"))
-    spread = fine.where("_level is not null").select(*[F.col(c) for c in ranges.columns[:-1]], F.lit(0).alias("customers"))
-    total = ranges.unionByName(spread).groupBy("_level", *DIMENSIONS).agg(*sums, F.sum("customers").alias("customers"))
+    rows = joins.orders_with_payments(t, ["customer_id", "shipping_id", "status", "order_timestamp"], ["payment_method", "total_payment"])
+    rows = joins.with_shipping(joins.with_customers(rows, t, ["province"]), t, ["courier_name"])
+    rows = rows.join(numbered(t.customers.select("customer_id")), "customer_id")
+    done = M.is_completed(cfg)
+    facts = rows.select(
+        "order_id", "_number", M.month_start().alias("order_month"), "province", F.col("courier_name").alias("courier"),
+        payment_category_contains().alias("payment_category"), M.flag(done).alias("completed"), M.flag(M.is_cancelled(cfg)).alias("cancelled"),
+        F.when(done, F.col("total_payment")).alias("revenue"))
+    total = at_each_grain(facts, DIMENSIONS, MIXES, {"completed": "sum", "cancelled": "sum", "revenue": "sum"}, {"customers": F.lit(True)})
+    names = F.array(*[F.lit("+".join(mix) or "total") for mix in MIXES])
     return total.select(
-        F.element_at(F.array(*[F.lit(_level_name(chosen)) for chosen in LEVELS]), (F.col("_level") + 1).cast("int")).alias("level"),
-        *DIMENSIONS, F.col("orders").cast("bigint").alias("total_orders"), F.col("done").cast("bigint").alias("completed_orders"),
-        F.col("cancelled").cast("bigint").alias("cancelled_orders"), F.coalesce("paid", F.lit(0)).cast("decimal(25,2)").alias("total_revenue"),
-        F.col("customers").cast("bigint").alias("unique_customers"))
+        F.get(names, F.col("_grain")).alias("level"), *DIMENSIONS, F.col("orders").alias("total_orders"),
+        F.col("completed").cast("bigint").alias("completed_orders"), F.col("cancelled").cast("bigint").alias("cancelled_orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(25,2)").alias("total_revenue"), F.col("customers").alias("unique_customers"))
