@@ -97,7 +97,8 @@ def ordered_positions(df: DataFrame, specs: list[SortSpec], id_column: str,
     range_cols = {}
     for k in range(len(specs)):
         signed, limits = F.col(f"__s{k}"), F.col(f"__b{k}")
-        heavy = F.coalesce(F.array_contains(limits, signed), F.lit(False))
+        # Missing values are all alike, so they are split by id as well.
+        heavy = signed.isNull() | F.coalesce(F.array_contains(limits, signed), F.lit(False))
         range_cols[f"__u{k}"] = F.when(signed.isNull() | limits.isNull(), F.lit(0)) \
             .otherwise(F.size(F.filter(limits, _below(signed))))
         range_cols[f"__h{k}"] = heavy.cast("int")

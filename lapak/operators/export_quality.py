@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from lapak.functions import measures as M
 from lapak.functions.ranking import occurrence_number
 from lapak.operators import ingest
+from lapak.session import materialize
 
 
 def export_file_quality(export_rows: DataFrame) -> DataFrame:
     """One row per source file of the export with its load figures."""
-    keyed = ingest.with_keys(ingest.clean_export_rows(export_rows))
-    raw_text = ingest.tuple_text(ingest.EXPORT_COLUMNS[1:])
-    repeats = occurrence_number(export_rows.select("row_no", raw_text.alias("_raw")), "_raw", "row_no", "_copy")
-    rows = keyed.join(repeats.select("row_no", "_copy"), "row_no").withColumn("_accepted", ingest.is_accepted())
+    # A digest stands for the whole row, so that rows are compared without moving their text.
+    marked = export_rows.withColumn("_raw", F.md5(ingest.tuple_text(ingest.EXPORT_COLUMNS[1:])))
+    clean = materialize(ingest.clean_export_rows(marked, keep=("_raw",)).select(
+        "row_no", "order_id", "source_file", "method_name", "order_timestamp", "_raw"))
+    rows = occurrence_number(clean, "_raw", "row_no", "_copy").withColumn("_accepted", ingest.is_accepted())
     first_ids = occurrence_number(rows.where(F.col("_accepted")).select("row_no", "order_id"),
                                   "order_id", "row_no", "_id_copy")
     rows = rows.join(first_ids.select("row_no", "_id_copy"), "row_no", "left")

@@ -61,8 +61,11 @@ ORDER_COLUMNS = ["row_no"] + [f.name for f in SCHEMAS["orders"].fields]
 PAYMENT_COLUMNS = ["row_no"] + [f.name for f in SCHEMAS["payments"].fields]
 
 
-def clean_export_rows(raw: DataFrame) -> DataFrame:
-    """Type every export field: strip text, parse numbers and order time, apply defaults."""
+def clean_export_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type every export field: strip text, parse numbers and order time, apply defaults.
+
+    Columns named in ``keep`` are passed on as they are.
+    """
     def v(name: str):
         return X.na_to_null(F.col(name))
 
@@ -88,6 +91,7 @@ def clean_export_rows(raw: DataFrame) -> DataFrame:
         X.strip(v("source_file")).alias("source_file"),
         F.when(payment.isNull(), F.lit("Unknown")).otherwise(X.strip(payment)).alias("payment_method"),
         *[X.parse_money(v(src)).alias(dst) for src, dst in MONEY_FIELDS],
+        *keep,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapak.model import load_marts, mart_names, read_export_table
 from lapak.plans import audit, publish, upkeep
-from lapak.session import fresh_dir
+from lapak.session import fresh_dir, materialize
 from lapak.operators import (affinity, approx, categories, constraints, cube, export_quality, ingest, leakage,
                              order_values, payments, quality, retention, revenue, rfm, shipping, views)
 
@@ -114,6 +114,12 @@ def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.with_keys(ingest.clean_export_rows(read_export_table(spark, data_dir)))
 
 
+def _payment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's payments; the export is read and cleaned once for orders and payments."""
+    keyed = materialize(_keyed(spark, data_dir).select("row_no", "method_name", "order_timestamp", *ingest.PAYMENT_TUPLE))
+    return ingest.build_payments(keyed, keyed.where(ingest.is_accepted()))
+
+
 def clean_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export field typed: stripped text, lenient numbers and times, load defaults."""
     return ingest.clean_export_rows(read_export_table(spark, data_dir))
@@ -151,8 +157,7 @@ def rejected_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One payment per export row of an accepted order id, with a deterministic key."""
-    keyed = _keyed(spark, data_dir)
-    return ingest.build_payments(keyed, ingest.build_orders(keyed)).select(*ingest.PAYMENT_COLUMNS)
+    return _payment_rows(spark, data_dir).select(*ingest.PAYMENT_COLUMNS)
 
 
 def new_orders_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +167,7 @@ def new_orders_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_payments_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export payments beyond the copies of their values already stored."""
-    keyed = _keyed(spark, data_dir)
-    incoming = ingest.build_payments(keyed, ingest.build_orders(keyed))
-    return ingest.new_payments(incoming, load_marts(spark, data_dir).payments)
+    return ingest.new_payments(_payment_rows(spark, data_dir), load_marts(spark, data_dir).payments)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
