@@ -152,11 +152,24 @@ class ContextTrees:
         return sums
 
 
+def _lowest_hashes(labelled: DataFrame, sample: int) -> DataFrame:
+    """The ``sample`` rows (doc_id, lang) of each language whose ids have the lowest hashes.
+
+    Counts by range of hashes tell which ranges the sample can come from, so only
+    about as many rows as are wanted get sorted.
+    """
+    hashed = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).withColumn("range", F.shiftright("hash", 48))
+    lower = Window.partitionBy("lang").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = hashed.groupBy("lang", "range").agg(F.count("*").alias("n")).withColumn("lower", F.coalesce(F.sum("n").over(lower), F.lit(0)))
+    candidates = hashed.join(ranges.where(F.col("lower") < sample).select("lang", "range"), ["lang", "range"], "left_semi")
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    return candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
+
+
 def fit(docs: DataFrame, sample: int = SAMPLE) -> ContextTrees:
     """Context trees from labelled (doc_id, text, lang) rows, ``sample`` documents per language."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
+    chosen = _lowest_hashes(usable, sample)
     # At most ``sample`` ids per language, so the ids can be sent to every task.
     texts = usable.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"], "left_semi")
     grams = texts.select("lang", "text").mapInArrow(_count_grams, "lang string, gram binary, n long")

@@ -232,8 +232,10 @@ class WordIds:
     def _add(self, word: bytes) -> bytes:
         text = word.decode()
         letters = text.rstrip(SIGNS)
-        if letters.isalpha() and max(letters) < "\u0250":
-            key = letters.lower().encode()
+        # A letter may turn into a letter and a mark in lower case, which the tokenizer splits.
+        lower = letters.lower()
+        if letters.isalpha() and lower.isalpha() and max(letters + lower) < "\u0250":
+            key = lower.encode()
             ids = self.known.get(key)
             if ids is None:
                 symbols = key.decode() if key.isascii() else "".join([BYTES[b] for b in key])

@@ -292,3 +292,23 @@ def test_empty_tables(spark):
                archives.archive_round_trip(pages), urls.judge(pages, []), nearest.top_k(nearest.integer_vectors(vectors), F.lit(True)),
                maxent.score_documents(docs, F.lit(False))]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_word_ids_equal_the_tokenizer_for_letters_that_grow_in_lower_case():
+    from tokenizers import Tokenizer
+
+    text = tokenizer_file("word_bpe_49k.json").decode()
+    tokenizer, words = Tokenizer.from_str(text), packing.WordIds(text)
+    rng = random.Random(8)
+    letters = "abcXYZéÉßẞİıŁłÅŸŽžǅǆŉ.,!'-1"
+    samples = ["İstanbul", "DİYARBAKIR!"] + ["".join(rng.choices(letters, k=rng.randint(1, 9))) for _ in range(3000)]
+    for word in samples:
+        assert np.frombuffer(words.encode(word.encode()), np.uint32).tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
+def test_language_sample_takes_the_lowest_hashes(spark):
+    rows = [(i % 900, "en" if i % 3 else "de") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string")
+    hashes = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).distinct().collect()}
+    found = sorted((r.lang, r.doc_id) for r in language._lowest_hashes(docs, 50).collect())
+    assert found == sorted((lang, doc) for lang in ("de", "en") for doc in sorted((d for d, other in rows if other == lang), key=lambda d: (hashes[d], d))[:50])
