@@ -4,6 +4,8 @@ A package is a ZIP file whose members are stored as they are: the records,
 compressed one by one, and an index with the place of every record. So a reader
 needs only the end of the file, its central directory and the index to fetch any
 record; nothing is unpacked. Packages above 4 GB use the ZIP64 structures.
+Packages of other writers are read as well: with several archives and indexes, and
+index lines that start with a key and a time.
 
 Pages with the same payload are archived once: the page with the smallest id
 keeps the payload, later ones are short ``revisit`` records that refer to it.
@@ -15,8 +17,10 @@ read, so files left by a lost executor do no harm.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -41,7 +45,7 @@ PACKAGE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_FIELDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
-                 "payload_bytes long, payload binary")
+                 "payload_bytes long, payload binary, record_id string, refers_to_record string")
 
 
 # ---- ZIP structures --------------------------------------------------------------
@@ -103,9 +107,10 @@ def _record_id(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def _page_id(record_id: str) -> int | None:
-    number = record_id[len("<urn:page:"):-1]
-    return int(number) if number else None
+def _page_id(record_id: str | None) -> int | None:
+    """The page in a record id that this module wrote."""
+    found = re.fullmatch("<urn:page:(-?[0-9]+)>", record_id or "")
+    return int(found[1]) if found else None
 
 
 def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
@@ -122,20 +127,56 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return "\r\n".join([*lines, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
 
 
+def _fields(lines: list[bytes]) -> dict[str, str]:
+    """Header fields by their names in lower case."""
+    pairs = [line.decode("utf-8", "replace").partition(":") for line in lines]
+    return {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
+
+
 def parse_record(data: bytes) -> tuple:
-    """The RECORD_FIELDS of one WARC record; the payload of a response is checked against its digest."""
+    """The RECORD_FIELDS of one WARC record.
+
+    The payload is what follows the HTTP header, as it was sent. It is checked if
+    the record has its SHA-256 in hex; for a digest of another kind, its SHA-256 takes
+    the place. A revisit keeps the digest it came with. Page ids are null in records
+    that another program wrote.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    size = next(int(line[16:]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length: "))
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    kind, refers_to = fields["WARC-Type"], fields.get("WARC-Refers-To")
-    if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
-        raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    url = fields.get("WARC-Target-URI")
-    url = url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
-    return (_page_id(fields["WARC-Record-ID"]), url, kind, refers_to and _page_id(refers_to), digest, size,
-            payload if kind == "response" else None)
+    fields = _fields(head.split(b"\r\n")[1:])
+    payload, http, kind = rest[:int(fields["content-length"])], {}, fields["warc-type"]
+    if payload.startswith(b"HTTP/"):
+        http_head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(http_head.split(b"\r\n")[1:])
+    given = fields.get("warc-payload-digest", "")
+    digest, size = given.removeprefix("sha256:"), http.get("content-length")
+    if kind == "revisit":
+        size, payload = int(size) if size else None, None
+    else:
+        size, actual = len(payload), hashlib.sha256(payload).hexdigest()
+        if re.fullmatch("sha256:[0-9a-f]{64}", given) and actual != digest and "transfer-encoding" not in http:
+            raise ValueError(f"damaged record {fields.get('warc-record-id')}")
+        digest = actual
+    record_id, refers_to, url = fields.get("warc-record-id"), fields.get("warc-refers-to"), fields.get("warc-target-uri")
+    if url and (record_id or "").startswith("<urn:page:"):
+        url = url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+    return _page_id(record_id), url, kind, _page_id(refers_to), digest, size, payload, record_id, refers_to
+
+
+def read_index(file, members: dict[str, Member]) -> Iterator[tuple[Member, list[tuple[int, int]]]]:
+    """Every archive of a package, with the (offset, length) of its records in order."""
+    archives = {name.rpartition("/")[2]: member for name, member in members.items() if name.startswith("archive/")}
+    places: dict[str, set[tuple[int, int]]] = {name: set() for name in archives}
+    for name, member in members.items():
+        if not re.fullmatch(r"indexes/.*\.cdxj?(\.gz)?", name):
+            continue
+        lines = file.read_at(member.size, member.start)
+        for line in (gzip.decompress(lines) if name.endswith(".gz") else lines).splitlines():
+            if line and not line.startswith(b"!"):
+                place = json.loads(line if line.startswith(b"{") else line.split(b" ", 2)[2])
+                archive = place["filename"].rpartition("/")[2] if "filename" in place else next(iter(archives))
+                places[archive].add((int(place["offset"]), int(place["length"])))
+    for name, found in places.items():
+        yield archives[name], sorted(found)
 
 
 class _Package:
@@ -181,27 +222,30 @@ def _write(folder: str):
     return run
 
 
+def _read_records(file, archive: Member, places: list[tuple[int, int]]) -> Iterator[list[tuple]]:
+    """Records at the given places, those fetched together at a time."""
+    first = 0
+    while first < len(places):
+        start, last = places[first][0], first
+        while last + 1 < len(places) and sum(places[last + 1]) - start <= READ_BYTES:
+            last += 1
+        chunk = file.read_at(sum(places[last]) - start, archive.start + start)
+        records = [chunk[at - start:at - start + size] for at, size in places[first:last + 1]]
+        yield [parse_record(data if data.startswith(b"WARC/") else zlib.decompress(data, 31)) for data in records]
+        first = last + 1
+
+
 def _read(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = fs.FileSystem.from_uri(folder)
-        kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary())
+        kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.string(), pa.string())
         names = [field.split()[0] for field in RECORD_FIELDS.split(", ")]
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with system.open_input_file(f"{path}/{name}") as file:
-                    members = read_members(file)
-                    listed, data = members[INDEX], members[RECORDS]
-                    places = [json.loads(line) for line in file.read_at(listed.size, listed.start).decode().split("\n")]
-                    first = 0
-                    while first < len(places):
-                        start, last = places[first]["offset"], first
-                        while last + 1 < len(places) and places[last + 1]["offset"] + places[last + 1]["length"] - start <= READ_BYTES:
-                            last += 1
-                        chunk = file.read_at(places[last]["offset"] + places[last]["length"] - start, data.start + start)
-                        rows = [parse_record(zlib.decompress(chunk[p["offset"] - start:p["offset"] - start + p["length"]], 31))
-                                for p in places[first:last + 1]]
-                        yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names)
-                        first = last + 1
+                    for archive, places in read_index(file, read_members(file)):
+                        for records in _read_records(file, archive, places):
+                            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*records), kinds)], names)
 
     return run
 
@@ -229,7 +273,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 
 def read_archives(packages: DataFrame, folder: str) -> DataFrame:
-    """Every record of the listed packages, as RECORD_FIELDS; revisits have no payload."""
+    """Every indexed record of the listed packages, as RECORD_FIELDS; revisits have no payload."""
     spread = packages.select("package").repartition(max(1, packages.count()), "package")
     return spread.mapInArrow(_read(_address(folder)), RECORD_FIELDS)
 

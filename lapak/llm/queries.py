@@ -41,8 +41,9 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Licence notices in the documents."""
-    return licenses.licence_notices(read_table(spark, data_dir, "documents"))
+    """Licence notices that fill a line or a document, and licence passages anywhere in the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.licence_notices(docs).unionByName(licenses.licence_passages(docs), allowMissingColumns=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

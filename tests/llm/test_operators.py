@@ -1,8 +1,11 @@
 """Training-data operators against brute force, exact round trips and held-out accuracy, on rows made up for the tests."""
 
+import gzip
 import hashlib
+import json
 import os
 import random
+import textwrap
 import zipfile
 import zlib
 from collections import Counter
@@ -203,6 +206,43 @@ def test_licence_notices_equal_a_comparison_with_every_template(spark):
     assert found == wanted and 50 < len(found) < 250
 
 
+def test_whole_licences_and_notices_in_sentences_are_found(spark):
+    rows = [(i, "Copyright 2020 Someone\n\n" + textwrap.fill(text, 60) + "\n\nmore words follow here", None, None)
+            for i, text in enumerate(licenses.TEXTS.values())]
+    rows += [(100, "The code in this post is released under the MIT License, so you may use it.", None, None), (101, None, None, None),
+             (102, "", None, None), (103, prose(3), None, None), (104, "license", None, None),
+             (105, f"{licenses.TEXTS['MIT']}\n{licenses.TEXTS['BSD-3-Clause']}", None, None),
+             (106, prose(4, n=30_000) + " Released under the ISC License.", None, None)]
+    found = sorted((r.doc_id, r.first_word, r.licence) for r in licenses.licence_passages(documents(spark, rows)).collect())
+    assert [(i, name) for i, _, name in found] == [*enumerate(licenses.TEXTS), (100, "MIT"), (105, "MIT"), (105, "BSD-3-Clause"), (106, "ISC")]
+    assert found[-4][1] == 6 and found[-1][1] == 30_000
+
+
+def test_licence_passages_equal_a_comparison_of_every_window(spark):
+    """Damaged notices within other words: a document has a passage just when some window is similar enough."""
+    rng, rows, wanted = random.Random(8), [], {}
+    texts = [*licenses.templates(), *licenses.TEXTS.items()]
+    known = {(frozenset(licenses.bigrams(text)), len(licenses.WORD.findall(text.lower())) - 1) for _, text in texts}
+    for doc_id in range(80):
+        words = rng.choice(texts)[1].split()
+        for _ in range(rng.randint(0, 1 + len(words) // 7)):
+            words[rng.randrange(len(words))] = rng.choice(["", "und", "--"])
+        text = " ".join([prose(doc_id, n=5), *words, prose(doc_id + 1, n=5)])
+        rows.append((doc_id, text, None, None))
+        plain = licenses.WORD.findall(text.lower())
+        pairs = [f"{a} {b}" for a, b in zip(plain, plain[1:])]
+        windows = [(len(template.intersection(pairs[i:i + length])), -len(template) - length)
+                   for template, length in known for i in range(len(pairs))]
+        shared, both = max(w for w in [*windows, (0, -1)] if w[0] == 0 or -2 * w[0] / w[1] >= licenses.THRESHOLD - 1e-9)
+        if shared:
+            wanted[doc_id] = -2 * shared / both
+    found = {}
+    for r in licenses.licence_passages(documents(spark, rows)).collect():
+        found.setdefault(r.doc_id, []).append(r.dice)
+    assert found.keys() == wanted.keys() and 20 < len(found) < 80
+    assert all(wanted[i] in found[i] for i in wanted)
+
+
 def test_archives_give_back_every_page(spark):
     long = "<p>" + "x" * 200
     rows = [(5, "http://a/1", long), (3, "http://a/2\r\nX: 1", long), (9, None, long), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (6, "u", "é" * 60)]
@@ -215,6 +255,32 @@ def test_archives_give_back_every_page(spark):
         assert found[page_id].payload_digest == hashlib.sha256(data).hexdigest()
 
 
+def test_packages_of_other_writers_are_read(spark, tmp_path):
+    """Several archives and indexes, index lines with key and time, uncompressed records, and digests of another kind."""
+    def record(kind, url, body, extra=""):
+        http = f"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n{body}"
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-target-uri: {url}\r\nWARC-Record-ID: <urn:uuid:{url[-1]}>\r\n{extra}"
+                f"WARC-Payload-Digest: sha1:ABC\r\nContent-Length: {len(http)}\r\n\r\n{http}\r\n\r\n").encode()
+
+    one = [gzip.compress(record("response", f"http://a/{i}", f"<p>{i}")) for i in range(3)]
+    two = [record("response", "http://b/7", "plain"), record("revisit", "http://b/8", "", "WARC-Refers-To: <urn:uuid:7>\r\n")]
+    places = [(name, sum(map(len, parts[:i])), len(part)) for name, parts in (("a.warc.gz", one), ("b.warc", two)) for i, part in enumerate(parts)]
+    lines = [f'com,x)/{{{i} 20240101000000 ' + json.dumps({"filename": name, "offset": str(at), "length": str(size)})
+             for i, (name, at, size) in enumerate(places)]
+    with zipfile.ZipFile(tmp_path / "made.wacz", "w") as package:
+        package.writestr("archive/a.warc.gz", b"".join(one))
+        package.writestr("archive/b.warc", b"".join(two))
+        package.writestr("indexes/index.cdx.gz", gzip.compress("\n".join(["!meta {}", *lines[3:1:-1], ""]).encode()))
+        package.writestr("indexes/more.cdxj", "\n".join(lines[:2] + lines[4:]))
+        package.writestr("indexes/index.idx", "not an index of records")
+    found = archives.read_archives(spark.createDataFrame([("made.wacz",)], "package string"), str(tmp_path)).collect()
+    assert {(r.url, r.record_type, r.payload and bytes(r.payload), r.page_id) for r in found} == {
+        *((f"http://a/{i}", "response", f"<p>{i}".encode(), None) for i in range(3)),
+        ("http://b/7", "response", b"plain", None), ("http://b/8", "revisit", None, None)}
+    assert {r.payload_digest for r in found if r.url == "http://b/7"} == {hashlib.sha256(b"plain").hexdigest()}
+    assert {(r.record_id, r.refers_to_record) for r in found if r.url == "http://b/8"} == {("<urn:uuid:8>", "<urn:uuid:7>")}
+
+
 def test_zip64_members_are_found(tmp_path):
     path = os.path.join(tmp_path, "big.zip")
     with zipfile.ZipFile(path, "w") as package:
@@ -238,6 +304,17 @@ def test_url_rules_and_templates(spark):
     assert found[110].template == "/ads/*" and found[210].verdict == "allow"
 
 
+def test_unlabelled_pages_are_judged_like_their_surroundings(spark):
+    rules = [urls.Rule("block", "shop.com", "/a/ads/"), urls.Rule("allow", "shop.com", "/a/help/"), urls.Rule("block", "spam.com", "/de/")]
+    paths = {"shop.com/a/ads/x": 90, "shop.com/a/help/x": 90, "shop.com/a/news": 9, "spam.com/de/x": 90, "spam.com/en/x": 9, "good.com/en/x": 9}
+    rows = [(f"http://{path}{i}",) for path, n in paths.items() for i in range(n)]
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.monotonically_increasing_id())
+    found = {(r.host, r.path.rstrip("0123456789"), r.verdict) for r in urls.judge(pages, rules).where("rule is null").collect()}
+    assert found == {("shop.com", "/a/news", "allow"), ("spam.com", "/en/x", "block"), ("good.com", "/en/x", "allow")}
+    deep = {r.template for r in urls.judge(pages, rules).where("host = 'shop.com'").collect()}
+    assert {"/*/ads/*", "/*/help/*"} <= deep or {"/a/ads/*", "/a/help/*"} <= deep
+
+
 @pytest.mark.parametrize("block", [4096, 7])
 def test_top_k_equals_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(nearest, "BLOCK_VECTORS", block)
