@@ -91,9 +91,11 @@ def _by_bucket(buckets: int):
                 hashes, training = np.frombuffer(hashes, np.uint64), np.frombuffer(training, np.int32)
                 order = np.argsort(hashes % buckets, kind="stable")
                 ends = np.cumsum(np.bincount((hashes % buckets).astype(np.int64), minlength=buckets))
-                parts = np.split(order, ends[:-1])
+                # Only buckets with a word of the chunk get a row, so there are never more rows than words.
+                found = {i: part for i, part in enumerate(np.split(order, ends[:-1])) if len(part)}
+                parts = list(found.values())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(buckets), pa.int32()), pa.array([chunk] * buckets, pa.int64()),
+                    [pa.array(list(found), pa.int32()), pa.array([chunk] * len(found), pa.int64()),
                      pa.array([hashes[p].tobytes() for p in parts], pa.binary()), pa.array([training[p].tobytes() for p in parts], pa.binary())],
                     ["bucket", "chunk", "hashes", "training"])
 
