@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapak.llm import archives, language, licenses, maxent, nearest, packing, pieces, quality, simhash, urls
-from lapak.llm.common import tokenizer_file
+from lapak.llm.common import stored, tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, row string"
 WORDS = {"en": "the of and with house river stone light walking under".split(),
@@ -389,3 +389,9 @@ def test_language_sample_takes_the_lowest_hashes(spark):
     hashes = {r.doc_id: r.h for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).distinct().collect()}
     found = sorted((r.lang, r.doc_id) for r in language._lowest_hashes(docs, 50).collect())
     assert found == sorted((lang, doc) for lang in ("de", "en") for doc in sorted((d for d, other in rows if other == lang), key=lambda d: (hashes[d], d))[:50])
+
+
+def test_tables_with_large_rows_are_stored_in_small_files(spark):
+    rows = stored(spark.range(9).coalesce(1), "large-rows", rows_per_file=4)
+    assert sorted(r[0] for r in rows.groupBy(F.input_file_name()).count().select("count").collect()) == [1, 4, 4]
+    assert sorted(r.id for r in rows.collect()) == list(range(9))
