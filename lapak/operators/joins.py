@@ -1,7 +1,8 @@
 """The joined row sets the reports start from.
 
 Orders and payments are both fact tables, so their join shuffles on
-``order_id`` (sort-merge, re-planned by adaptive execution). The dimensions
+``order_id`` and merges. Neither is ever broadcast: by the size of its compressed
+files, a table of millions of orders can pass for a small one. The dimensions
 are joined by key and left to Spark's size check: a dimension under the
 broadcast threshold is broadcast, a larger one is shuffled, and adaptive
 execution splits skewed partitions (one customer may hold a tenth of all
@@ -20,7 +21,7 @@ def orders_with_payments(t: Tables, order_cols: list[str], payment_cols: list[st
     """Every (order row, payment row) pair with the same order id."""
     orders = t.orders.select("order_id", *[c for c in order_cols if c != "order_id"])
     payments = t.payments.select("order_id", *[c for c in payment_cols if c != "order_id"])
-    return orders.join(payments, "order_id", "inner")
+    return orders.join(payments.hint("merge"), "order_id", "inner")
 
 
 def with_customers(rows: DataFrame, t: Tables, customer_cols: list[str]) -> DataFrame:

@@ -1,9 +1,10 @@
 -- The dashboard views, read from the stored tables whenever they are queried. Names in braces stand for the tables.
 -- Money is summed exactly and rounded at the end, half away from zero; order counts are distinct order ids.
+-- Orders and payments are merged: by the size of its compressed files, a large table can pass for one small enough to broadcast.
 
 CREATE OR REPLACE VIEW vw_dashboard_executive AS
 WITH joined AS (
-    SELECT o.order_id, o.customer_id, o.product_id, o.order_timestamp, o.total_qty, p.total_payment, p.discount_amount,
+    SELECT /*+ MERGE(p) */ o.order_id, o.customer_id, o.product_id, o.order_timestamp, o.total_qty, p.total_payment, p.discount_amount,
            o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id JOIN {products} d ON o.product_id = d.product_id
 )
@@ -23,7 +24,7 @@ FROM joined;
 
 CREATE OR REPLACE VIEW vw_revenue_monthly AS
 WITH joined AS (
-    SELECT o.order_id, o.customer_id, o.total_qty, p.total_payment, CAST(trunc(to_date(o.order_timestamp), 'month') AS date) AS order_month,
+    SELECT /*+ MERGE(p) */ o.order_id, o.customer_id, o.total_qty, p.total_payment, CAST(trunc(to_date(o.order_timestamp), 'month') AS date) AS order_month,
            o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id
     WHERE o.order_timestamp IS NOT NULL
@@ -43,7 +44,7 @@ ORDER BY order_month;
 
 CREATE OR REPLACE VIEW vw_rfm_summary AS
 WITH bought AS (
-    SELECT o.customer_id, o.order_id, o.order_timestamp, p.total_payment
+    SELECT /*+ MERGE(p) */ o.customer_id, o.order_id, o.order_timestamp, p.total_payment
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id
     WHERE o.status = 'Selesai'
 ),
@@ -81,7 +82,7 @@ ORDER BY total_monetary DESC NULLS LAST, segment;
 
 CREATE OR REPLACE VIEW vw_shipping_summary AS
 WITH joined AS (
-    SELECT s.courier_name, s.service_type, o.order_id, p.total_payment, p.shipping_paid_by_buyer,
+    SELECT /*+ MERGE(p) */ s.courier_name, s.service_type, o.order_id, p.total_payment, p.shipping_paid_by_buyer,
            o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id LEFT JOIN {shipping_methods} s ON o.shipping_id = s.shipping_id
 ),
@@ -105,7 +106,7 @@ ORDER BY total_orders DESC, lower(courier), courier, lower(service_type), servic
 
 CREATE OR REPLACE VIEW vw_payment_summary AS
 WITH joined AS (
-    SELECT p.payment_method, o.order_id, p.total_payment, p.discount_amount, o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
+    SELECT /*+ MERGE(p) */ p.payment_method, o.order_id, p.total_payment, p.discount_amount, o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id
 ),
 grouped AS (
@@ -127,7 +128,7 @@ ORDER BY revenue DESC, payment_method NULLS LAST;
 
 CREATE OR REPLACE VIEW vw_category_summary AS
 WITH joined AS (
-    SELECT d.category_name, o.order_id, o.customer_id, o.total_qty, p.total_payment, o.status <=> 'Selesai' AS done
+    SELECT /*+ MERGE(p) */ d.category_name, o.order_id, o.customer_id, o.total_qty, p.total_payment, o.status <=> 'Selesai' AS done
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id JOIN {products} d ON o.product_id = d.product_id
 ),
 grouped AS (
@@ -146,7 +147,7 @@ ORDER BY revenue_rank, category_name;
 
 CREATE OR REPLACE VIEW vw_province_summary AS
 WITH joined AS (
-    SELECT c.province, o.order_id, o.customer_id, p.total_payment, o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
+    SELECT /*+ MERGE(p) */ c.province, o.order_id, o.customer_id, p.total_payment, o.status <=> 'Selesai' AS done, o.status <=> 'Batal' AS cancelled
     FROM {orders} o JOIN {payments} p ON o.order_id = p.order_id JOIN {customers} c ON o.customer_id = c.customer_id
 ),
 grouped AS (

@@ -8,7 +8,7 @@ import uuid
 import pytest
 
 from lapak.model import load_marts
-from lapak.operators import constraints
+from lapak.operators import constraints, joins
 from lapak.plans import publish, queries
 from lapak.session import checkpoint_root
 from lapak.sources import store
@@ -43,3 +43,13 @@ def test_constraints_scan_each_table_once_and_parents_twice(spark, data_root):
     plan = constraints.violations(t)._jdf.queryExecution().optimizedPlan().toString()
     # Every leaf of the optimized plan is one scan; the orders are checked, and looked up by the payments.
     assert len(re.findall(r"Relation \[", plan)) == 9
+
+
+def test_no_view_or_report_broadcasts_orders_or_payments(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    queries.register_dashboard_views(spark, data_dir)
+    for name in publish.DASHBOARD_VIEWS:
+        plan = spark.table(name)._jdf.queryExecution().sparkPlan().toString()
+        assert re.findall(r"(\w+Join) \[order_id", plan) == ["SortMergeJoin"], name
+    joined = joins.orders_with_payments(load_marts(spark, data_dir), ["status"], ["total_payment"])
+    assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()
