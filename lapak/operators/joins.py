@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame
 
 from lapak.model import Tables
 
+#: Payments that one task joins and groups; with their orders they take about 700 MB.
+TASK_PAYMENTS = 500_000
+
 
 def orders_with_payments(t: Tables, order_cols: list[str], payment_cols: list[str]) -> DataFrame:
-    """Every (order row, payment row) pair with the same order id."""
+    """Every (order row, payment row) pair with the same order id.
+
+    More payments are dealt to more tasks, where the session's number of shuffle partitions is too small for them.
+    """
     orders = t.orders.select("order_id", *[c for c in order_cols if c != "order_id"])
     payments = t.payments.select("order_id", *[c for c in payment_cols if c != "order_id"])
+    tasks = t.payments.count() // TASK_PAYMENTS
+    if tasks > int(payments.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        orders, payments = orders.repartition(tasks, "order_id"), payments.repartition(tasks, "order_id")
     return orders.join(payments.hint("merge"), "order_id", "inner")
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from lapak.operators import payments, quality, rfm, shipping, views
+from lapak.operators import joins, payments, quality, rfm, shipping, views
 from tables import make_tables, order, payment
 
 
@@ -134,3 +134,11 @@ def test_recency_counts_to_the_chosen_date(spark):
     later = rfm.customer_rfm(t, as_of=latest.last_order_date + dt.timedelta(days=30)).collect()[0]
     assert (latest.recency_days, later.recency_days) == (0, 30)
     assert later[4:] == latest[4:]
+
+
+def test_more_payments_are_joined_by_more_tasks(spark, monkeypatch):
+    t = make_tables(spark, [order(f"o{i}") for i in range(40)], [payment(f"p{i}", f"o{i}", i) for i in range(40)])
+    monkeypatch.setattr(joins, "TASK_PAYMENTS", 2)
+    joined = joins.orders_with_payments(t, ["status"], ["total_payment"])
+    assert joined.rdd.getNumPartitions() == 20
+    assert sorted(int(r.total_payment) for r in joined.collect()) == list(range(40))
