@@ -53,3 +53,12 @@ def test_no_view_or_report_broadcasts_orders_or_payments(spark, data_root):
         assert re.findall(r"(\w+Join) \[order_id", plan) == ["SortMergeJoin"], name
     joined = joins.orders_with_payments(load_marts(spark, data_dir), ["status"], ["total_payment"])
     assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_table_profile_counts_one_view_after_the_other(spark, data_root):
+    profile = queries.profile_tables(spark, os.path.join(data_root, "sf0.001"))
+    # A plan with joins here would be all views' plans at once.
+    assert "Join" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.object_name: r for r in profile.collect()}
+    assert len(found) == 12 and found["vw_dashboard_executive"].row_count == 1
+    assert found["orders"].row_count == load_marts(spark, os.path.join(data_root, "sf0.001")).orders.count() and found["orders"].bytes > 0
