@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from lapak.operators import joins, payments, quality, rfm, shipping, views
+from lapak.operators import categories, joins, payments, quality, rfm, shipping, views
 from tables import make_tables, order, payment
 
 
@@ -142,3 +142,22 @@ def test_more_payments_are_joined_by_more_tasks(spark, monkeypatch):
     joined = joins.orders_with_payments(t, ["status"], ["total_payment"])
     assert joined.rdd.getNumPartitions() == 20
     assert sorted(int(r.total_payment) for r in joined.collect()) == list(range(40))
+
+
+def _repeated_orders(spark):
+    """One order with two payments by different methods, and one stored twice with different customers."""
+    orders = [order("o1"), order("o2"), order("o2", customer_id="c2")]
+    return make_tables(spark, orders, [payment("p1", "o1", 10, "COD"), payment("p2", "o1", 20), payment("p3", "o2", 5)])
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_payment_levels_count_orders_without_a_distinct_count(spark, monkeypatch):
+    monkeypatch.setattr(payments, "materialize", lambda df: df)
+    report = payments.payment_analysis(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert sorted((r.analysis_level, r.payment_method, r.total_orders) for r in report.collect()) == [
+        ("cod_vs_digital", "COD", 1), ("cod_vs_digital", "Non-COD (Digital)", 2), ("method_detail", "COD", 1), ("method_detail", "Transfer Bank", 2),
+        ("monthly_trend", "COD", 1), ("monthly_trend", "Online Payment / Bank Transfer", 2)]
