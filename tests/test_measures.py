@@ -161,3 +161,9 @@ def test_payment_levels_count_orders_without_a_distinct_count(spark, monkeypatch
     assert sorted((r.analysis_level, r.payment_method, r.total_orders) for r in report.collect()) == [
         ("cod_vs_digital", "COD", 1), ("cod_vs_digital", "Non-COD (Digital)", 2), ("method_detail", "COD", 1), ("method_detail", "Transfer Bank", 2),
         ("monthly_trend", "COD", 1), ("monthly_trend", "Online Payment / Bank Transfer", 2)]
+
+
+def test_categories_count_orders_and_customers_without_a_distinct_count(spark):
+    report = categories.category_metrics(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert [(r.total_orders, r.unique_customers, r.paying_customers) for r in report.collect()] == [(2, 2, 2)]
