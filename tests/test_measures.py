@@ -167,3 +167,10 @@ def test_categories_count_orders_and_customers_without_a_distinct_count(spark):
     report = categories.category_metrics(_repeated_orders(spark))
     assert "distinct" not in _plan(report)
     assert [(r.total_orders, r.unique_customers, r.paying_customers) for r in report.collect()] == [(2, 2, 2)]
+
+
+def test_shipping_levels_count_orders_without_a_distinct_count(spark, monkeypatch):
+    monkeypatch.setattr(shipping, "materialize", lambda df: df)
+    report = shipping.shipping_performance(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert {r.total_orders for r in report.where("province is null").collect()} == {2}
