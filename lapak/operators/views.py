@@ -52,20 +52,18 @@ def dashboard_executive(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
-def monthly_measures(rows: DataFrame, cfg: Config = DEFAULT) -> list:
-    """Aggregates of the monthly dashboard."""
+def monthly_figures(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Figures of each ``order_month``, from groups of month and customer, so that a customer counts once without a distinct count."""
     done, cancelled = M.is_completed(cfg), M.is_cancelled(cfg)
-    return [
-        F.countDistinct("order_id").alias("total_orders"),
-        F.sum(M.flag(done)).cast("bigint").alias("completed_orders"),
-        F.sum(M.flag(cancelled)).cast("bigint").alias("cancelled_orders"),
-        M.sum_else_zero(done, "total_payment").alias("_revenue"),
-        M.sum_where(done, "total_payment").alias("_paid"),
-        M.count_values_where(done, "total_payment").alias("_paid_n"),
-        M.sum_else_zero(done, "total_qty").cast("bigint").alias("total_items_sold"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct(F.when(done, F.col("customer_id"))).alias("paying_customers"),
-    ]
+    parts = rows.withColumn("_first", joins.first_of_order("order_month")).groupBy("order_month", "customer_id").agg(
+        F.sum("_first").alias("_orders"), F.sum(M.flag(done)).alias("_done"), F.sum(M.flag(cancelled)).alias("_cancelled"),
+        M.sum_else_zero(done, "total_payment").alias("_revenue"), M.sum_where(done, "total_payment").alias("_paid"),
+        M.count_values_where(done, "total_payment").alias("_paid_n"), M.sum_else_zero(done, "total_qty").alias("_items"))
+    return parts.groupBy("order_month").agg(
+        F.sum("_orders").alias("total_orders"), F.sum("_done").alias("completed_orders"), F.sum("_cancelled").alias("cancelled_orders"),
+        F.sum("_revenue").alias("_revenue"), F.sum("_paid").alias("_paid"), F.sum("_paid_n").alias("_paid_n"),
+        F.sum("_items").cast("bigint").alias("total_items_sold"), F.count("customer_id").alias("unique_customers"),
+        F.count(F.when(F.col("_done") > 0, F.col("customer_id"))).alias("paying_customers"))
 
 
 def revenue_monthly(t: Tables, cfg: Config = DEFAULT, exact: bool = False) -> DataFrame:
@@ -76,8 +74,7 @@ def revenue_monthly(t: Tables, cfg: Config = DEFAULT, exact: bool = False) -> Da
     rows = joins.orders_with_payments(
         t, ["customer_id", "status", "total_qty", "order_timestamp"], ["total_payment"]
     ).where(F.col("order_timestamp").isNotNull())
-    agg = (rows.withColumn("order_month", M.month_start())
-           .groupBy("order_month").agg(*monthly_measures(rows, cfg)))
+    agg = monthly_figures(rows.withColumn("order_month", M.month_start()), cfg)
     return agg.select(
         "order_month",
         M.year_month(F.col("order_month")).alias("year_month"),
@@ -92,9 +89,10 @@ def revenue_monthly(t: Tables, cfg: Config = DEFAULT, exact: bool = False) -> Da
 
 
 def _group_measures(cfg: Config) -> list:
+    """Figures of a group of rows whose ``_first`` marks one row of each order."""
     done, cancelled = M.is_completed(cfg), M.is_cancelled(cfg)
     return [
-        F.countDistinct("order_id").alias("total_orders"),
+        F.sum("_first").alias("total_orders"),
         F.sum(M.flag(done)).cast("bigint").alias("completed_orders"),
         F.sum(M.flag(cancelled)).cast("bigint").alias("cancelled_orders"),
         F.count(F.lit(1)).alias("_rows"),
@@ -114,7 +112,7 @@ def shipping_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         joins.orders_with_payments(t, ["shipping_id", "status"], ["total_payment", "shipping_paid_by_buyer"]),
         t, ["courier_name", "service_type"])
     done = M.is_completed(cfg)
-    agg = rows.groupBy("courier_name", "service_type").agg(
+    agg = rows.withColumn("_first", joins.first_of_order("courier_name", "service_type")).groupBy("courier_name", "service_type").agg(
         *_group_measures(cfg),
         M.sum_where(done, "shipping_paid_by_buyer").alias("_fee"),
         M.count_values_where(done, "shipping_paid_by_buyer").alias("_fee_n"),
@@ -141,7 +139,7 @@ def payment_summary(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Per payment method text: COD or digital by substring, orders, revenue, order share."""
     rows = joins.orders_with_payments(t, ["status"], ["payment_method", "total_payment", "discount_amount"])
     done = M.is_completed(cfg)
-    agg = rows.groupBy("payment_method").agg(
+    agg = rows.withColumn("_first", joins.first_of_order("payment_method")).groupBy("payment_method").agg(
         *_group_measures(cfg),
         M.sum_else_zero(done, "discount_amount").alias("_discounts"),
     )
@@ -201,7 +199,7 @@ def province_revenue(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         joins.orders_with_payments(t, ["customer_id", "status"], ["total_payment"]),
         t, ["province"])
     done = M.is_completed(cfg)
-    return rows.groupBy("province").agg(
+    return rows.withColumn("_first", joins.first_of_order("province")).groupBy("province").agg(
         *_group_measures(cfg),
         F.countDistinct("customer_id").alias("unique_customers"),
     ).withColumn("revenue_rank", rank_desc("_revenue"))

@@ -174,3 +174,9 @@ def test_shipping_levels_count_orders_without_a_distinct_count(spark, monkeypatc
     report = shipping.shipping_performance(_repeated_orders(spark))
     assert "distinct" not in _plan(report)
     assert {r.total_orders for r in report.where("province is null").collect()} == {2}
+
+
+def test_shipping_summary_counts_orders_without_a_distinct_count(spark):
+    report = views.shipping_summary(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert [(r.total_orders, r.completed_orders) for r in report.collect()] == [(2, 4)]
