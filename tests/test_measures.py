@@ -186,3 +186,9 @@ def test_months_count_orders_and_customers_without_a_distinct_count(spark):
     report = views.revenue_monthly(_repeated_orders(spark))
     assert "distinct" not in _plan(report)
     assert [(r.total_orders, r.completed_orders, r.unique_customers, r.paying_customers) for r in report.collect()] == [(2, 4, 2, 2)]
+
+
+def test_cod_comparison_counts_orders_without_a_distinct_count(spark):
+    report = payments.cod_vs_digital_contains(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert {r.payment_category: r.total_orders for r in report.collect()} == {"COD": 1, "Non-COD (Digital)": 2}
