@@ -192,3 +192,9 @@ def test_cod_comparison_counts_orders_without_a_distinct_count(spark):
     report = payments.cod_vs_digital_contains(_repeated_orders(spark))
     assert "distinct" not in _plan(report)
     assert {r.payment_category: r.total_orders for r in report.collect()} == {"COD": 1, "Non-COD (Digital)": 2}
+
+
+def test_payment_methods_count_orders_without_a_distinct_count(spark):
+    report = payments.payment_method_detail(_repeated_orders(spark))
+    assert "distinct" not in _plan(report)
+    assert {r.payment_method: r.total_orders for r in report.collect()} == {"COD": 1, "Transfer Bank": 2}
