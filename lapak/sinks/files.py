@@ -79,6 +79,11 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark's file metadata writes it."""
+    return str(_fs(spark, path)[1].toUri().toString())
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file; None if it is empty."""
     fs, p = _fs(spark, path)

@@ -4,7 +4,8 @@ Columns are picked by header name, and every file is read by its own header, so
 files may order their columns differently. Every field is read as text with an
 explicit schema (no inference); empty fields and spreadsheet NA tokens become
 NULL. Quoted fields may hold line breaks, for which a file must be read by one
-task; set ``multi_line=False`` to split large files that have none.
+task. A first pass over the lines finds the files that have any; the others are
+split. ``multi_line=False`` saves that pass.
 
 The marketplace's own files carry no row number. Rows are then numbered from 0
 in the order of file path and line.
@@ -58,6 +59,18 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return rows.join(pieces, ["_file", "_start"]).withColumn("row_no", F.col("_before") + F.col("_id") - F.col("_first"))
 
 
+def _whole_files(spark: SparkSession, paths: list[str]) -> set[str]:
+    """The files with a line break inside a field, which can't be split.
+
+    A field that goes on in the next line leaves an odd number of quotes in its first line. Lines of
+    white space only also count, as only a file read whole keeps them.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    found = spark.read.text(paths).where((quotes % 2 == 1) | F.col("value").rlike(r"^[\x00-\x20]+$"))
+    names = {r[0] for r in found.select("_metadata.file_path").distinct().collect()}
+    return {path for path in paths if files.uri(spark, path) in names}
+
+
 def read_export(spark: SparkSession, path: str, sep: str = ";", multi_line: bool = True) -> DataFrame:
     """Export rows as text columns named after the export table; ``row_no`` as bigint.
 
@@ -77,12 +90,16 @@ def read_export(spark: SparkSession, path: str, sep: str = ";", multi_line: bool
     with_numbers = {"row_no" in headers for headers in by_header}
     if len(with_numbers) > 1:
         raise ValueError("some export files carry row_no and others do not")
+    whole = _whole_files(spark, [path for paths in by_header.values() for path in paths]) if multi_line else set()
+    groups = [(headers, [p for p in paths if (p in whole) == together], together) for headers, paths in by_header.items() for together in (False, True)]
     parts = []
-    for headers, paths in by_header.items():
+    for headers, paths, together in groups:
+        if not paths:
+            continue
         schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers])
         raw = (spark.read.schema(schema).option("header", True)
                .option("sep", sep).option("quote", '"').option("escape", '"')
-               .option("multiLine", multi_line).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
+               .option("multiLine", together).option("mode", "PERMISSIVE").option("encoding", "UTF-8")
                .csv(paths))
         place = [] if with_numbers == {True} else [
             F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),

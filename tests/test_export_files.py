@@ -83,3 +83,20 @@ def test_each_file_is_loaded_once_across_a_crash(spark, monkeypatch):
     assert sorted(r.order_id for r in tables.orders.collect()) == ["a", "c"]
     rejected = spark.read.parquet(os.path.join(work, export_files.REJECTED)).collect()
     assert {(r.order_id, r.reason) for r in rejected} == {("b", "missing_shipping_option")}
+
+
+def test_only_files_with_line_breaks_in_fields_are_read_whole(spark):
+    folder = os.path.join(_folder(spark), "in")
+    plain, broken = os.path.join(folder, "plain rows.csv"), os.path.join(folder, "broken.csv")
+    headers = ["row_no", *HEADERS]
+    _write(plain, [{"row_no": str(i), "order_id": '"say ""a"""'} for i in range(3000)], headers)
+    _write(broken, [{"row_no": str(i), "order_id": '"two\nlines"'} for i in range(3000, 6000)], headers)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert read_export(spark, plain).rdd.getNumPartitions() > 1
+        assert read_export(spark, broken).rdd.getNumPartitions() == 1
+        rows = read_export(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.row_no, r.order_id) for r in rows) == [(i, 'say "a"' if i < 3000 else "two\nlines") for i in range(6000)]
