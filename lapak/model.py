@@ -102,13 +102,14 @@ DEFAULT = Config()
 
 @dataclass(frozen=True)
 class Tables:
-    """The five stored tables as DataFrames."""
+    """The five stored tables as DataFrames; ``dealt`` if orders and payments are partitioned alike by order id."""
 
     customers: DataFrame
     products: DataFrame
     shipping_methods: DataFrame
     orders: DataFrame
     payments: DataFrame
+    dealt: bool = False
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)

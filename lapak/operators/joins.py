@@ -12,8 +12,11 @@ join, so the parquet scans read only those columns.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lapak.model import Tables
 
@@ -21,6 +24,29 @@ from lapak.model import Tables
 TASK_PAYMENTS = 125_000
 
 
+def deal_by_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows with all rows of an order id in one partition, by default of as many as a shuffle makes.
+
+    The number is fixed: adaptive execution would choose another one for each table, and their join would shuffle again.
+    """
+    return rows.repartition(partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
+
+
+def keep_dealt(t: Tables) -> Tables:
+    """The tables with orders and payments dealt by order id and kept on the executors' disks.
+
+    Many reports can then join them without a shuffle. Call ``unpersist`` on both when the reports are done.
+    """
+    # A multiple of the cores, so that no few tasks run last.
+    cores = t.payments.sparkSession.sparkContext.defaultParallelism
+    partitions = cores * max(1, -(-t.payments.count() // (TASK_PAYMENTS * cores)))
+    orders, payments = (deal_by_order(rows, partitions).persist(StorageLevel.DISK_ONLY) for rows in (t.orders, t.payments))
+    for rows in (orders, payments):
+        # Stored now: until then Spark does not know how they are partitioned.
+        rows.count()
+    return replace(t, orders=orders, payments=payments, dealt=True)
+
+
 def orders_with_payments(t: Tables, order_cols: list[str], payment_cols: list[str]) -> DataFrame:
     """Every (order row, payment row) pair with the same order id.
 
@@ -29,9 +55,9 @@ def orders_with_payments(t: Tables, order_cols: list[str], payment_cols: list[st
     """
     orders = t.orders.select("order_id", *[c for c in order_cols if c != "order_id"])
     payments = t.payments.select("order_id", *[c for c in payment_cols if c != "order_id"])
-    tasks = t.payments.count() // TASK_PAYMENTS
+    tasks = 0 if t.dealt else t.payments.count() // TASK_PAYMENTS
     if tasks > payments.sparkSession.sparkContext.defaultParallelism:
-        orders, payments = orders.repartition(tasks, "order_id"), payments.repartition(tasks, "order_id")
+        orders, payments = deal_by_order(orders, tasks), deal_by_order(payments, tasks)
     return orders.join(payments.hint("merge"), "order_id", "inner")
 
 

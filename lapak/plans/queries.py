@@ -182,17 +182,20 @@ def register_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten report and view exports as CSV under the checkpoint folder."""
-    return publish.export_report_csv(spark, publish.Results(load_marts(spark, data_dir)), fresh_dir(spark, "exports"))
+    with publish.Results(load_marts(spark, data_dir)) as results:
+        return publish.export_report_csv(spark, results, fresh_dir(spark, "exports"))
 
 
 def export_views_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write three views as fully quoted comma and pipe files under the checkpoint folder."""
-    return publish.export_views_quoted(spark, publish.Results(load_marts(spark, data_dir)), fresh_dir(spark, "bi"))
+    with publish.Results(load_marts(spark, data_dir)) as results:
+        return publish.export_views_quoted(spark, results, fresh_dir(spark, "bi"))
 
 
 def publish_dashboard_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four numbered dashboard tabs under the checkpoint folder."""
-    return publish.publish_dashboard_bundle(spark, publish.Results(load_marts(spark, data_dir)), fresh_dir(spark, "bundle"))
+    with publish.Results(load_marts(spark, data_dir)) as results:
+        return publish.publish_dashboard_bundle(spark, results, fresh_dir(spark, "bundle"))
 
 
 def profile_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapak.operators import payments
 from lapak.plans import audit, publish
 from lapak.session import checkpoint_root
 from lapak.sinks import csv, files
+from tables import make_tables, order, payment
 from test_ingest import export
 
 
@@ -125,3 +127,14 @@ def test_audit_reports_missing_files(spark):
     assert rows["revenue_trend.csv"].columns == 5 and rows["revenue_trend.csv"].source == "revenue_trend"
     missing = rows["payment_analysis.csv"]
     assert not missing.present and missing.data_rows is None and missing.bytes is None
+
+
+def test_reports_of_one_set_share_the_shuffle_of_orders_and_payments(spark):
+    tables = make_tables(spark, [order("o1"), order("o1"), order("o2")], [payment("p1", "o1", 5), payment("p2", "o2", 7)])
+    alone = payments.classify_payments(tables)
+    with publish.Results(tables) as results:
+        shared = payments.classify_payments(results.tables)
+        assert "hashpartitioning(order_id" in alone._jdf.queryExecution().executedPlan().toString()
+        assert "ENSURE_REQUIREMENTS" not in shared._jdf.queryExecution().executedPlan().toString()
+        assert sorted(shared.collect()) == sorted(alone.collect())
+    assert not results.tables.orders.storageLevel.useDisk
