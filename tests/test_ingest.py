@@ -179,3 +179,18 @@ def test_texts_with_separators_stay_apart(spark):
 
     df = spark.createDataFrame([("a\x1fb", "c"), ("a", "b\x1fc"), ("1:a", None), (None, "1:a")], "x string, y string")
     assert df.select(tuple_text(["x", "y"])).distinct().count() == 4
+
+
+def test_payments_of_a_dealt_batch_are_not_shuffled_again(spark):
+    from lapak.model import SCHEMAS
+    from lapak.operators import joins
+
+    rows = export(spark, [{"order_id": "D1"}, {"order_id": "D1"}, {"order_id": "D1"}, {"order_id": "D2"}, {"order_id": "D3", "opsi_pengiriman": ""}])
+    keyed = ingest.with_keys(joins.deal_by_order(ingest.clean_export_rows(rows))).persist()
+    payments = ingest.build_payments(keyed, ingest.build_orders(keyed))
+    first = payments.where("row_no = 0").select(*[f.name for f in SCHEMAS["payments"].fields])
+    new = ingest.new_payments(payments, spark.createDataFrame(first.collect(), first.schema))
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert sorted(r.row_no for r in new.collect()) == [1, 2, 3]
+    keyed.unpersist()
