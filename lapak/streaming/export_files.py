@@ -41,12 +41,12 @@ def file_summary(clean: DataFrame, stored_orders: DataFrame) -> DataFrame:
 
 def load_file(spark: SparkSession, path: str, store_dir: str, work_dir: str, label: str) -> None:
     """Load one export file into the store and log it under ``label``."""
-    rows = materialize(read_export(spark, path))
-    clean = ingest.clean_export_rows(rows)
-    summary = file_summary(clean, store.read_store(spark, store_dir).orders)
+    clean = materialize(ingest.clean_export_rows(read_export(spark, path)))
+    stored = store.related(store.read_store(spark, store_dir), store_dir, clean.select("order_id"))
+    summary = file_summary(clean, stored.orders)
     files.write_once(summary, os.path.join(work_dir, LOG), label)
     files.write_once(ingest.rejected_export_rows(clean), os.path.join(work_dir, REJECTED), label)
-    ingest_export(spark, rows, store_dir)
+    ingest_export(spark, clean, store_dir, True)
 
 
 def start_file_stream(spark: SparkSession, source_dir: str, store_dir: str, work_dir: str, available_now: bool = True):

@@ -3,6 +3,7 @@
 import os
 import uuid
 
+from lapak.operators import ingest
 from lapak.operators.ingest import EXPORT_HEADERS
 from lapak.session import checkpoint_root
 from lapak.sources import store
@@ -85,6 +86,17 @@ def test_each_file_is_loaded_once_across_a_crash(spark, monkeypatch):
     assert {(r.order_id, r.reason) for r in rejected} == {("b", "missing_shipping_option")}
 
 
+def test_a_file_is_cleaned_once(spark, monkeypatch):
+    folder = _folder(spark)
+    _write(os.path.join(folder, "in", "1.csv"), [{"order_id": "a"}, {"order_id": "b", "Opsi Pengiriman": ""}])
+    clean, calls = ingest.clean_export_rows, []
+    monkeypatch.setattr(ingest, "clean_export_rows", lambda rows: calls.append(rows) or clean(rows))
+    store_dir = os.path.join(folder, "store")
+    export_files.load_file(spark, os.path.join(folder, "in", "1.csv"), store_dir, os.path.join(folder, "work"), "batch=0")
+    assert len(calls) == 1
+    assert [r.order_id for r in store.read_store(spark, store_dir).orders.collect()] == ["a"]
+
+
 def test_only_files_with_line_breaks_in_fields_are_read_whole(spark):
     folder = os.path.join(_folder(spark), "in")
     plain, broken = os.path.join(folder, "plain rows.csv"), os.path.join(folder, "broken.csv")
