@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from lapak.model import DEFAULT, TABLE_NAMES, Config
 from lapak.operators import ingest
 from lapak.plans import monthly
-from lapak.plans.ingest_job import count_rows, load_clean_rows
+from lapak.plans.ingest_job import add_clean_rows, count_rows
+from lapak.session import materialize
 from lapak.sinks import files
 from lapak.sources import store
 
@@ -39,24 +40,24 @@ EXPORT_SCHEMA = T.StructType(
 ARRIVED = "arrived"
 
 
-def rows_of_batch_orders(spark: SparkSession, arrived_dir: str, schema: T.StructType, epoch: int) -> DataFrame:
-    """All rows up to batch ``epoch`` whose order id occurs in that batch."""
+def rows_of_batch_orders(spark: SparkSession, arrived_dir: str, schema: T.StructType, epoch: int) -> tuple[DataFrame, DataFrame]:
+    """The order ids of batch ``epoch``, and all rows up to that batch that have one of them."""
     rows = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(arrived_dir)
-    ids = rows.where(F.col("batch") == epoch).select("order_id").distinct()
+    ids = materialize(rows.where(F.col("batch") == epoch).select("order_id").distinct())
     # Order ids start with the month, so the files' statistics rule out most earlier batches.
     prefixes = [r[0] for r in ids.select(F.substring("order_id", 1, store.PREFIX)).distinct().collect()]
     alike = reduce(lambda a, b: a | b, [F.col("order_id").startswith(p) for p in prefixes], F.lit(False))
-    return rows.where((F.col("batch") <= epoch) & alike).join(ids, "order_id", "left_semi").select(*schema.names)
+    return ids, rows.where((F.col("batch") <= epoch) & alike).join(ids, "order_id", "left_semi").select(*schema.names)
 
 
 def ingest_batch(spark: SparkSession, export_rows: DataFrame, epoch: int, store_dir: str, work_dir: str) -> DataFrame:
-    """Load one micro-batch into the store; return its rows and the earlier rows of its orders, cleaned."""
+    """Load one micro-batch into the store, with the earlier rows of its orders; return its order ids."""
     clean = ingest.clean_export_rows(export_rows)
     arrived = os.path.join(work_dir, ARRIVED)
     files.write_once(clean, arrived, f"batch={epoch}")
-    rows = rows_of_batch_orders(spark, arrived, clean.schema, epoch)
-    load_clean_rows(spark, rows, store_dir)
-    return rows
+    ids, rows = rows_of_batch_orders(spark, arrived, clean.schema, epoch)
+    add_clean_rows(store.read_store(spark, store_dir), rows, store_dir)
+    return ids
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -79,9 +80,9 @@ def start_ingest_stream(spark: SparkSession, source_dir: str, store_dir: str, wo
         monthly.ensure_months(spark, store_dir, monthly_dir, cfg)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = ingest_batch(spark, batch, epoch, store_dir, work_dir)
+        ids = ingest_batch(spark, batch, epoch, store_dir, work_dir)
         if monthly_dir:
-            monthly.restate(spark, store_dir, monthly_dir, rows, epoch + 1, cfg)
+            monthly.restate(spark, store_dir, monthly_dir, ids, epoch + 1, cfg)
 
     writer = read_export_stream(spark, source_dir, files_per_batch).writeStream \
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint")).foreachBatch(handle)

@@ -74,6 +74,17 @@ def test_reported_schema_is_that_of_the_tables(spark):
     assert store.read_store(spark, folder).customers.count() == 1
 
 
+def test_months_are_read_with_their_own_payments_only(spark):
+    folder = _dir(spark, "months")
+    may, june = dt.datetime(2025, 5, 3), dt.datetime(2025, 6, 3)
+    # The second order of May has an id that starts otherwise.
+    store.copy_tables(make_tables(spark, [order("250503A", ts=may), order("X1", ts=may), order("250603A", ts=june), order(None, ts=june)],
+                                  [payment("a", "250503A", 1), payment("b", "X1", 2), payment("c", "250603A", 3), payment("d", None, 4)]), folder)
+    found = store.of_months(store.read_store(spark, folder), folder, [dt.date(2025, 5, 1)])
+    assert sorted(r.order_id for r in found.orders.collect()) == ["250503A", "X1"]
+    assert sorted(r.payment_id for r in found.payments.collect()) == ["a", "b"]
+
+
 def test_restated_months_tell_load_from_status(spark):
     folder = _dir(spark, "restate")
     may, june = dt.datetime(2025, 5, 3), dt.datetime(2025, 6, 3)
