stream_export_files: write store buckets in tasks of bounded size

Symptom: Filling and loading the store spills to disk once its tables have millions of rows.
Evidence: Copying 9 million orders and 9 million payments into a store (4 cores, 1.8 GB heap) spilled 406 MB in the orders' write; one task sorted a whole bucket, up to 235 MB. A load of a file also made the ids of all stored orders distinct to find the few it shares with them.
Fix: A bucket is written by more tasks the more rows there are; none of them gets two buckets, and orders keep one file for each month and bucket. A file's log entry looks only at the stored ids that the file has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3830 -> 3688 s, shuffle 11.96 -> 11.83 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 13.24 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1544 -> 1544 MB; at 6 GB of input CPU 13596 -> 13427 s, shuffle 71.38 -> 69.56 GB, spill 12.90 -> 8.36 GB, read 74.02 -> 77.72 GB, longest task 137 -> 124 s, peak JVM execution memory of a task 3590 -> 3590 MB; with hot keys, at 1 GB of input CPU 3398 -> 3789 s, shuffle 11.91 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 12.43 -> 13.06 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 1510 -> 1510 MB.

@@ -32,6 +32,14 @@ def deal_by_order(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     return rows.repartition(partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "order_id")
 
 
+def known_ids(orders: DataFrame, rows: DataFrame) -> DataFrame:
+    """The distinct order ids of ``rows`` that ``orders`` has.
+
+    Orders may be far more than rows, so they are cut down before their ids are made distinct.
+    """
+    return orders.select("order_id").join(rows.select("order_id"), "order_id", "left_semi").distinct()
+
+
 def keep_dealt(t: Tables) -> Tables:
     """The tables with orders and payments dealt by order id and kept on the executors' disks.
 

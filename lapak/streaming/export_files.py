@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapak.functions import measures as M
-from lapak.operators import ingest
+from lapak.operators import ingest, joins
 from lapak.plans.ingest_job import ingest_export
 from lapak.session import materialize
 from lapak.sinks import files
@@ -29,7 +29,7 @@ REJECTED = "rejected"
 
 def file_summary(clean: DataFrame, stored_orders: DataFrame) -> DataFrame:
     """Per source file: rows, accepted and rejected rows, and order ids new to the store."""
-    known = stored_orders.select("order_id", F.lit(True).alias("_known")).distinct()
+    known = joins.known_ids(stored_orders, clean).withColumn("_known", F.lit(True))
     rows = clean.select("source_file", "order_id", ingest.is_accepted().alias("_accepted")).join(known, "order_id", "left")
     accepted = F.col("_accepted")
     name = F.when(F.col("source_file") != "", F.col("source_file"))

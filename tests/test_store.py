@@ -7,9 +7,10 @@ import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapak.model import load_marts, read_export_table
-from lapak.operators import views
+from lapak.operators import joins, views
 from lapak.plans import monthly
 from lapak.plans.ingest_job import ingest_export
 from lapak.session import checkpoint_root
@@ -118,3 +119,22 @@ def test_restated_figures_equal_a_full_computation(spark, data_root, folder):
         assert r.revenue_from_load == loaded[r.order_month].exact_revenue - r.revenue_before
     assert _rows(monthly.revenue_monthly(spark, figures)) == _rows(views.revenue_monthly(store.read_store(spark, updated)))
     assert all(r.rows_added == 0 for r in ingest_export(spark, rows, updated).collect())
+
+
+def test_more_rows_are_written_by_more_tasks(spark, monkeypatch):
+    ids = spark.range(4000).selectExpr("concat('25', id) order_id", "concat('2025-0', id % 4) year_month")
+    monkeypatch.setattr(store, "WRITE_ROWS", 250)
+    bucket = F.expr("pmod(hash(order_id), 8)")
+    for name, place in (("orders", ["year_month", "bucket"]), ("payments", ["bucket"])):
+        for count, tasks in ((0, 8), (2000, 8), (4000, 16)):
+            dealt = store._dealt_for_writing(ids, name, 8, count).withColumns({"bucket": bucket, "task": F.spark_partition_id()})
+            assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 4000
+            assert dealt.groupBy("task").agg(F.countDistinct("bucket").alias("n")).agg(F.max("n")).first()[0] == 1
+            files = dealt.groupBy(*place).agg(F.countDistinct("task").alias("n")).agg(F.max("n")).first()[0]
+            assert files == (2 if name == "payments" and tasks == 16 else 1)
+
+
+def test_known_ids_are_those_of_the_given_rows(spark):
+    orders = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "order_id string")
+    rows = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "order_id string")
+    assert [r.order_id for r in joins.known_ids(orders, rows).collect()] == ["a"]
