@@ -34,8 +34,8 @@ def withdraw_export_file(spark: SparkSession, before_load: Tables, export_rows:
     """
     clean = ingest.clean_export_rows(export_rows)
     store.copy_tables(before_load, out_dir)
-    load_clean_rows(spark, clean.where(~F.col("source_file").eqNullSafe(F.lit(source_file))), out_dir)
-    before, after = (count_rows(store.read_store(spark, folder)) for folder in (store_dir, out_dir))
+    report = load_clean_rows(spark, clean.where(~F.col("source_file").eqNullSafe(F.lit(source_file))), out_dir)
+    before, after = count_rows(store.read_store(spark, store_dir)), {r.table_name: r.rows_after for r in report.collect()}
     rows = [(name, before[name], before[name] - after[name], after[name]) for name in TABLE_NAMES]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 
